@@ -175,6 +175,17 @@ def _ngram_at(tok: Column, n: int):
     return at
 
 
+def add_ngrams(df, tokens, min_n: int = 1, max_n: int = 2, out_col: str = "ngrams"):
+    """Add ``out_col`` with the n-grams of ``tokens``.
+
+    The tokens are materialised in their own projection first: the n-gram
+    lambda reads the token array once per position, and must not re-run the
+    normalisation that produced it.
+    """
+    tmp = "_ngram_tokens"
+    return df.withColumn(tmp, _col(tokens)).withColumn(out_col, word_ngrams(F.col(tmp), min_n, max_n)).drop(tmp)
+
+
 def _code_points_regex(s: str) -> str:
     return "".join(f"\\x{{{ord(ch):x}}}" for ch in s)
 

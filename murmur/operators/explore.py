@@ -213,7 +213,7 @@ def top_stop_words(df: DataFrame, stop_words: DataFrame, k: int = 10, text: str
 
 
 def top_ngrams(df: DataFrame, n: int, k: int = 20, text: str = "text") -> DataFrame:
-    grams = df.select(F.explode(tx.word_ngrams(tx.tokenize_words(text), n, n)).alias("ngram"))
+    grams = tx.add_ngrams(df.select(text), tx.tokenize_words(text), n, n, "_g").select(F.explode("_g").alias("ngram"))
     counts = grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, "ngram", k)
 

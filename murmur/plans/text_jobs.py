@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from murmur.functions import dictionaries as dic
@@ -79,19 +80,19 @@ def tokenize_words(spark, tables_dir):
 def word_ngrams(spark, tables_dir, ngram_range=(1, 2)):
     corpus = table(spark, tables_dir, "sentiment_corpus")
     lo, hi = ngram_range
-    return corpus.select("ids", tx.word_ngrams(tx.tokenize_words("text"), lo, hi).alias("ngrams"))
+    return tx.add_ngrams(corpus.select("ids", "text"), tx.tokenize_words("text"), lo, hi).select("ids", "ngrams")
 
 
 def message_term_counts(spark, tables_dir, ngram_range=(1, 1)):
     """Term counts per message over n-grams of alphanumeric tokens."""
+    from murmur.operators.features import term_counts
+
     lo, hi = ngram_range
-    msgs = _messages(spark, tables_dir).select(
-        "doc_id", tx.word_ngrams(tx.tokenize_alnum(tx.lowercase("mex")), lo, hi).alias("terms")
-    )
-    msgs = msgs.filter(F.size("terms") > 0)
-    exploded = msgs.select("doc_id", F.size("terms").alias("_total"), F.explode("terms").alias("term"))
-    counts = exploded.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n"), F.first("_total").alias("_total"))
-    return counts.select("doc_id", "term", "n", (F.col("n") / F.col("_total")).alias("share"))
+    msgs = tx.add_ngrams(_messages(spark, tables_dir).select("doc_id", "mex"),
+                         tx.tokenize_alnum(tx.lowercase("mex")), lo, hi, "terms")
+    counts = term_counts(msgs, "doc_id", "terms")
+    total = F.sum("n").over(Window.partitionBy("doc_id"))
+    return counts.select("doc_id", "term", "n", (F.col("n") / total).alias("share"))
 
 
 def text_lengths(spark, tables_dir):
