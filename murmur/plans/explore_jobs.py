@@ -108,3 +108,22 @@ def fraction_sample(spark, tables_dir, frac=0.1, seed=42):
 def train_test_split(spark, tables_dir, test_size=0.05, seed=42):
     df = _corpus(spark, tables_dir, row_key=True)
     return sampling.train_test_split(df, test_size, seed).select("ids", "sentiment", "text", "split")
+
+
+# Reference SQL (DuckDB) for the exactly stated jobs above.
+TOP_USERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, "user") AS INTEGER) AS rank, "user", n
+FROM (SELECT "user", COUNT(*) AS n FROM sentiment_corpus WHERE "user" IS NOT NULL GROUP BY "user")
+ORDER BY n DESC, "user" LIMIT 10
+"""
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", COUNT(*) FILTER (WHERE \"{c}\" IS NULL) AS n_null, COUNT(*) AS n_rows FROM sentiment_corpus"
+    for c in ("sentiment", "ids", "date", "flag", "user", "text")
+)
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", COUNT(DISTINCT \"{c}\") AS n_distinct, "
+    f"COALESCE(bool_or(\"{c}\" IS NULL), false) AS has_null FROM sentiment_corpus"
+    for c in ("sentiment", "ids", "date", "flag", "user", "text")
+)

@@ -114,3 +114,10 @@ def stop_word_filter(spark, tables_dir, keep=True):
 def binarize_labels(spark, tables_dir):
     corpus = table(spark, tables_dir, "sentiment_corpus")
     return explore.binarize_labels(corpus).select("ids", "sentiment", "label")
+
+
+# Reference SQL (DuckDB).
+BINARIZE_LABELS_SQL = """
+SELECT ids, sentiment, CAST(CASE WHEN sentiment = 4 THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM sentiment_corpus WHERE sentiment IN (0, 4)
+"""
