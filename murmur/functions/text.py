@@ -186,6 +186,18 @@ def add_ngrams(df, tokens, min_n: int = 1, max_n: int = 2, out_col: str = "ngram
     return df.withColumn(tmp, _col(tokens)).withColumn(out_col, word_ngrams(F.col(tmp), min_n, max_n)).drop(tmp)
 
 
+def explode_values(c) -> Column:
+    """Explode an array, for use in ``select``; pair it with a null filter.
+
+    ``explode_outer`` is used on purpose: for a plain ``explode`` the
+    optimizer infers a ``size(array) > 0`` filter and pushes it below the
+    projection that builds the array, inlining the whole text pipeline into
+    it a second time (and into every n-gram lambda). The outer form emits a
+    null for empty arrays, which callers drop.
+    """
+    return F.explode_outer(_col(c))
+
+
 def _code_points_regex(s: str) -> str:
     return "".join(f"\\x{{{ord(ch):x}}}" for ch in s)
 

@@ -200,7 +200,7 @@ def cluster_common_terms(docs: DataFrame, cluster: str, terms: str) -> DataFrame
     """Terms present in every document of a cluster, sorted and space-joined."""
     d = docs.select(F.col(cluster).alias("cluster"), F.array_distinct(terms).alias("t"))
     sizes = d.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_docs"))
-    per = d.select("cluster", F.explode("t").alias("term")).groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("c"))
+    per = d.select("cluster", F.explode_outer("t").alias("term")).filter(F.col("term").isNotNull()).groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("c"))
     common = per.join(sizes, "cluster").filter(F.col("c") == F.col("n_docs")).groupBy("cluster").agg(
         F.array_join(F.sort_array(F.collect_list("term")), " ").alias("terms"))
     return sizes.join(common, "cluster", "left").select("cluster", "n_docs", F.coalesce("terms", F.lit("")).alias("terms"))

@@ -167,7 +167,8 @@ def length_histogram(df: DataFrame, text: str = "text", bins: int = 10) -> DataF
 
 def word_frequencies(df: DataFrame, text: str = "text", lower: bool = False) -> DataFrame:
     return (
-        df.select(F.explode(tx.tokenize_whitespace(text, lower)).alias("word"))
+        df.select(tx.explode_values(tx.tokenize_whitespace(text, lower)).alias("word"))
+        .filter(F.col("word").isNotNull())
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -206,14 +207,15 @@ def top_content_words(df: DataFrame, stop_words: DataFrame, k: int = 50, text: s
 
 
 def top_stop_words(df: DataFrame, stop_words: DataFrame, k: int = 10, text: str = "text") -> DataFrame:
-    tokens = df.select(F.explode(tx.tokenize_whitespace(text)).alias("word"))
+    tokens = df.select(tx.explode_values(tx.tokenize_whitespace(text)).alias("word")).filter(F.col("word").isNotNull())
     stops = stop_words.select("word").distinct()
     counts = tokens.join(stops, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, "word", k)
 
 
 def top_ngrams(df: DataFrame, n: int, k: int = 20, text: str = "text") -> DataFrame:
-    grams = tx.add_ngrams(df.select(text), tx.tokenize_words(text), n, n, "_g").select(F.explode("_g").alias("ngram"))
+    grams = tx.add_ngrams(df.select(text), tx.tokenize_words(text), n, n, "_g").select(
+        tx.explode_values("_g").alias("ngram")).filter(F.col("ngram").isNotNull())
     counts = grams.groupBy("ngram").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, "ngram", k)
 

@@ -16,6 +16,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.functions.text import explode_values
 from murmur.runtime import number_rows
 
 # Above this many kept terms the ranking uses a distributed sort instead of a
@@ -31,7 +32,7 @@ def term_counts(df: DataFrame, key: str, terms_col: str, out_term: str = "term")
     An explode followed by a partial aggregation; the key is a unique row
     id, so no group is hot.
     """
-    exploded = df.filter(F.col(terms_col).isNotNull()).select(key, F.explode(terms_col).alias(out_term))
+    exploded = df.select(key, explode_values(terms_col).alias(out_term)).filter(F.col(out_term).isNotNull())
     return exploded.groupBy(key, out_term).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -45,17 +46,19 @@ def fit_vocabulary(docs: DataFrame, terms_col: str = "terms", max_features: int
     """
     # Three passes read the terms: keep them once instead of re-running the
     # normalisation that produced them.
-    docs = docs.select(terms_col).filter(F.col(terms_col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    # Filters on the terms run after the persist: a filter placed before it
+    # would be pushed under the projection and re-run the text pipeline.
+    docs = docs.select(terms_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit_vocabulary(docs, terms_col, max_features)
+        return _fit_vocabulary(docs.filter(F.col(terms_col).isNotNull()), terms_col, max_features)
     finally:
         docs.unpersist()
 
 
 def _fit_vocabulary(docs: DataFrame, terms_col: str, max_features: int | None) -> DataFrame:
     n_docs = docs.count()
-    counts = docs.select(F.explode(terms_col).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("count"))
-    dfs = docs.select(F.explode(F.array_distinct(terms_col)).alias("term")).groupBy("term").agg(
+    counts = docs.select(explode_values(terms_col).alias("term")).filter(F.col("term").isNotNull()).groupBy("term").agg(F.count(F.lit(1)).alias("count"))
+    dfs = docs.select(explode_values(F.array_distinct(terms_col)).alias("term")).filter(F.col("term").isNotNull()).groupBy("term").agg(
         F.count(F.lit(1)).alias("df"))
     stats = counts.join(dfs, "term")
     if max_features is not None:
@@ -109,7 +112,8 @@ def hashed_tfidf(train_tokens: DataFrame, docs: DataFrame, key: str, tokens_col:
 
     train = train_tokens.filter(F.col(tokens_col).isNotNull())
     n = train.count()
-    idf = train.select(F.explode(F.array_distinct(buckets(tokens_col))).alias("bucket")).groupBy("bucket").agg(
+    idf = train.select(explode_values(F.array_distinct(buckets(tokens_col))).alias("bucket")).filter(
+        F.col("bucket").isNotNull()).groupBy("bucket").agg(
         F.count(F.lit(1)).alias("df")
     ).select("bucket", F.log(F.lit(n + 1.0) / (F.col("df") + 1.0)).alias("idf"))
     d = term_counts(docs.select(key, buckets(tokens_col).alias("_b")), key, "_b", "bucket")
