@@ -53,13 +53,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint directory.
+    """Materialise ``df`` as a Parquet table under the checkpoint directory.
 
     Used inside iterative loops and before a frame is read twice with a
-    numbering that must not change between the reads.
+    numbering that must not change between the reads. A written table
+    (rather than ``checkpoint()``) also resets the optimizer's size
+    estimates, which otherwise compound across the rounds of a loop.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def number_rows(df: DataFrame, order: list, pos_col: str = "pos") -> DataFrame:

@@ -83,3 +83,43 @@ def test_k_distance_and_eps(spark):
     eps = vx.estimate_eps(vx.k_distance_curve(df.select("id", "v"))).first()
     assert eps.pos == 2 and eps.eps == 0.0
     assert F is not None
+
+
+def test_agglomerative_matches_greedy(spark):
+    from murmur.operators import hierarchy
+
+    rng = np.random.RandomState(4)
+    X = rng.normal(size=(12, 2))
+    D = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
+
+    def greedy(method, k):
+        cl = {i: [i] for i in range(len(X))}
+
+        def link(a, b):
+            A, B = cl[a], cl[b]
+            if method == "single":
+                return D[np.ix_(A, B)].min()
+            if method == "complete":
+                return D[np.ix_(A, B)].max()
+            if method == "average":
+                return D[np.ix_(A, B)].mean()
+            ca, cb = X[A].mean(0), X[B].mean(0)
+            return np.sqrt(2 * len(A) * len(B) / (len(A) + len(B))) * np.linalg.norm(ca - cb)
+
+        while len(cl) > k:
+            _, a, b = min((link(a, b), a, b) for a in cl for b in cl if a < b)
+            cl[a] = cl[a] + cl.pop(b)
+        return {p: c for c, ps in cl.items() for p in ps}
+
+    rows = spark.createDataFrame([(i, [float(x) for x in X[i]]) for i in range(12)], "id long, v array<double>")
+    for method in hierarchy.METHODS:
+        got = {r.vec_id: r.cluster for r in hierarchy.agglomerative_rows(rows, method, 3).collect()}
+        assert got == greedy(method, 3), method
+
+
+def test_linkage_last_merge_example(spark):
+    from murmur.operators import hierarchy
+
+    pts = spark.createDataFrame([(i, [float(x)], 1.0) for i, x in enumerate([0, 1, 10, 11])], "id long, v array<double>, w double")
+    last = {m: hierarchy.linkage_table(pts, m).orderBy("step").collect()[-1].dist for m in ("single", "average", "complete")}
+    assert last == {"single": 9.0, "average": 10.0, "complete": 11.0}
