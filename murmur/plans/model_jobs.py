@@ -137,7 +137,7 @@ def random_search(spark, tables_dir, n_iter=3, folds=5, seed=42, spaces=None, mo
     return _trials_df(spark, rows)
 
 
-def sentiment_model_search(spark, tables_dir, n_first=10, n_second=2, folds=5, seed=42, spaces=None,
+def sentiment_model_search(spark, tables_dir, n_first=5, n_second=2, folds=5, seed=42, spaces=None,
                            sample_size=50_000, log_dir=None):
     """Two-stage screening with a resumable trial log.
 
