@@ -17,8 +17,8 @@ from murmur.functions.dictionaries import RuleSet, map_literal
 
 UNICODE = "(?U)"
 
-# The service's original URL, mention, repeat, white-space and hashtag
-# patterns, in the order they are applied. The URL patterns keep their known
+# Default URL, mention, repeat, white-space and hashtag patterns, in the
+# order they are applied. The URL patterns keep their known
 # defects: '[^s]' stops a URL at the next letter s, and 'www.' has an
 # unescaped dot.
 DEFAULT_REGEX_RULES = [

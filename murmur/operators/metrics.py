@@ -1,6 +1,6 @@
 """Per-channel time-series metrics: sentiment, engagement and keywords.
 
-These are the dashboard panels of the live service, expressed as grouped
+These are the live dashboard's panels, expressed as grouped
 aggregations over event time. Buckets are aligned to the epoch. A null
 channel is its own group throughout (joins use null-safe equality).
 """

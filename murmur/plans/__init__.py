@@ -2,5 +2,5 @@
 
 Each public function takes ``(spark, tables_dir)``, reads the Parquet tables
 it needs from that folder and returns the result DataFrame. Parameters have
-the service's defaults and can be passed by keyword.
+documented defaults and can be passed by keyword.
 """

@@ -105,7 +105,7 @@ def cross_validate(spark, tables_dir, feature_kind="TFIDF", family="MultinomialN
         data.unpersist()
 
 
-# Compact spaces for routine runs: the full spaces of the service allow
+# Compact spaces for routine runs: the default spaces allow
 # 10,000-dimensional embeddings and 50 M-term vocabularies.
 ROUTINE_SPACES = {
     "W2V": {"vector_size": ("int", 10, 40), "window": ("int", 1, 10), "min_count": ("int", 1, 10),
@@ -170,7 +170,7 @@ def sentiment_model_search(spark, tables_dir, n_first=5, n_second=2, folds=5, se
                          *[c for c in logged.columns if c != "trial_id"])
 
 
-# The chosen trial of the service's search, refitted with 100 more iterations.
+# The deployed model: the chosen search trial, refitted with 100 more iterations.
 DEPLOYED_PARAMS = {"penalty": "elasticnet", "C": 0.585, "l1_ratio": 0.189, "fit_intercept": False,
                    "tol": 0.000119, "max_iter": 595, "max_features": 14_227_465, "ngram_range": (1, 2)}
 
