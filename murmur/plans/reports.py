@@ -7,7 +7,6 @@ import os
 from pyspark.sql import functions as F
 
 from murmur.operators import cluster, explore, hierarchy
-from murmur.plans import explore_jobs
 from murmur.plans.common import table
 from murmur.plans.model_jobs import clustering_feature_table
 from murmur.runtime import cut_lineage, work_dir
@@ -65,7 +64,6 @@ def corpus_cluster_report(spark, tables_dir, eps=0.83, min_samples=400, exact_li
     for m in ("ward", "average", "complete", "single"):
         lab = hierarchy.agglomerative_rows(rows, m, settings[m], exact_limit)
         labelled[m] = lab.select(F.col("vec_id").alias("id"), F.col("cluster").alias("label"))
-    reps, members = hierarchy.collapse_identical(rows)
     db = cluster.dbscan(rows, eps, min_samples)
     labelled["dbscan"] = db.select(F.col("vec_id").alias("id"), F.col("cluster").alias("label"))
     term_arr = F.lit(terms)
@@ -86,5 +84,4 @@ def corpus_cluster_report(spark, tables_dir, eps=0.83, min_samples=400, exact_li
         result.append((m, int(stats["c"]), int(stats["noise"]), sil["score"], dbi["db_index"]))
     df = spark.createDataFrame(result, "method string, n_clusters bigint, n_noise bigint, silhouette double, davies_bouldin double")
     df.write.mode("overwrite").parquet(os.path.join(out, "comparison"))
-    del reps, members, explore_jobs
     return df
