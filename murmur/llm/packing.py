@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 from murmur.llm.textcodes import blocks
 from murmur.runtime import cut_lineage
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 300_000
+PUNCTUATION = b".,;:!?%&*$#|"
 
 
 class WordTokens(dict):
     """Token ids of words, as little-endian 32-bit numbers; texts are looked up word by word.
 
-    Valid for tokenizers that drop white space and never merge across it.
+    Valid for tokenizers that drop white space, keep letters apart from
+    punctuation, ignore case and mark the token that ends a run of letters by
+    ``</w>``: many runs are then encoded as one text and told apart by it.
     """
 
     def __init__(self, path: str) -> None:
@@ -38,14 +41,46 @@ class WordTokens(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode(self, lines: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+
+    def learn_runs(self, runs: list[bytes]) -> None:
+        """Learn runs of letters."""
+        lines = [b" ".join(runs[i:i + 256]).decode() for i in range(0, len(runs), 256)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *self.encode(lines)]).astype("<u4")
+        ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+        if len(ends) == len(runs):
+            data = ids.tobytes()
+            self.update(zip(runs, map(data.__getitem__, map(slice, [0, *ends], ends))))
+        else:  # the tokenizer cuts one of them
+            self.learn_whole(runs)
+
+    def learn_whole(self, words: list[bytes]) -> None:
+        self.update(zip(words, (x.tobytes() for x in self.encode([w.decode() for w in words]))))
+
+    def learn(self, words: list[bytes]) -> None:
+        """Learn words; those that end in punctuation are put together from their parts."""
+        runs = [word.rstrip(PUNCTUATION).lower() for word in words]
+        new = set(runs) - self.keys()
+        letters = [run for run in new if run.isalpha() or run.decode().lower().isalpha()]
+        self.learn_runs(letters)
+        new.difference_update(letters)
+        tails = [word[len(run):] for word, run in zip(words, runs)]
+        self.learn_whole(list(set(tails) - self.keys()))
+        self.learn_whole([word for word, run in zip(words, runs) if run in new])
+        for word, run, tail in zip(words, runs, tails):
+            if run not in new:
+                self[word] = self[run] + self[tail] if tail else self[run]
 
     def texts(self, texts: list[str | None]) -> list[bytes]:
         split = [(x or "").encode().split() for x in texts]
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = list(set().union(*split) - self.keys())
-        for word, code in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self[word] = np.array(code.ids, "<u4").tobytes()
+        self.learn(list(set().union(*split) - self.keys()))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
