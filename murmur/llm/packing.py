@@ -24,10 +24,25 @@ from pyspark.sql import functions as F
 from murmur.llm.textcodes import blocks
 from murmur.runtime import cut_lineage
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 PUNCTUATION = b".,;:!?%&*$#|"
 
 
+def load_tokenizer(path: str):
+    """The tokenizer of a file, once per process: a worker runs many tasks and would not get all its memory back.
+
+    It is kept at the ``tokenizers`` module, as functions of this one reach
+    executors by value and their globals last for one task.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task's own core only
+    import tokenizers
+
+    loaded = tokenizers.__dict__.setdefault("loaded_by_path", {})
+    if path not in loaded:
+        loaded[path] = tokenizers.Tokenizer.from_file(path)
+    return loaded[path]
+
+
 class WordTokens(dict):
     """Token ids of words, as little-endian 32-bit numbers; texts are looked up word by word.
 
@@ -37,10 +52,8 @@ class WordTokens(dict):
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = load_tokenizer(path)
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
