@@ -253,5 +253,5 @@ def extract_text(pages: DataFrame, *, training_pages: int = 800, change: float =
                 at += len(page.parents)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.string())], names=[*columns, "text"])
 
-    schema = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in columns)
-    return pages.withColumnRenamed("HTML", "html").mapInArrow(extract, f"{schema}, text string")
+    schema = ", ".join([*(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in columns), "text string"])
+    return pages.withColumnRenamed("HTML", "html").mapInArrow(extract, schema)
