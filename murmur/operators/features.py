@@ -103,7 +103,8 @@ def hashed_tfidf(train_tokens: DataFrame, docs: DataFrame, key: str, tokens_col:
     """Hashed unigram TF-IDF in long form (key, bucket, weight).
 
     Buckets are a Murmur3 hash of the token modulo ``num_features``; idf
-    per bucket is ln((N+1)/(df+1)) over the training documents.
+    per bucket is ln((N+1)/(df+1)) over the training documents; buckets
+    they never fill have df 0.
     """
     nf = int(num_features)
 
@@ -117,8 +118,9 @@ def hashed_tfidf(train_tokens: DataFrame, docs: DataFrame, key: str, tokens_col:
         F.count(F.lit(1)).alias("df")
     ).select("bucket", F.log(F.lit(n + 1.0) / (F.col("df") + 1.0)).alias("idf"))
     d = term_counts(docs.select(key, buckets(tokens_col).alias("_b")), key, "_b", "bucket")
-    out = d.join(idf, "bucket").select(key, F.col("bucket").cast("int").alias("bucket"),
-                                       (F.col("n") * F.col("idf")).alias("weight"))
+    unseen = F.lit(math.log(n + 1.0))
+    out = d.join(idf, "bucket", "left").select(key, F.col("bucket").cast("int").alias("bucket"),
+                                               (F.col("n") * F.coalesce("idf", unseen)).alias("weight"))
     return out.filter(F.col("weight") != 0)
 
 

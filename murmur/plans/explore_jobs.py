@@ -86,7 +86,7 @@ def top_trigrams(spark, tables_dir, k=20):
 
 
 def shuffle_rows(spark, tables_dir, seed=42):
-    df = _corpus(spark, tables_dir, row_key=True)
+    df = _corpus(spark, tables_dir)
     return sampling.shuffle_rows(df, seed).select("pos", "ids", "sentiment", "text")
 
 
@@ -106,7 +106,7 @@ def fraction_sample(spark, tables_dir, frac=0.1, seed=42):
 
 
 def train_test_split(spark, tables_dir, test_size=0.05, seed=42):
-    df = _corpus(spark, tables_dir, row_key=True)
+    df = _corpus(spark, tables_dir)
     return sampling.train_test_split(df, test_size, seed).select("ids", "sentiment", "text", "split")
 
 

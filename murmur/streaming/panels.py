@@ -1,7 +1,9 @@
 """Dashboard panels kept current over streams, with watermarks.
 
-Windows are emitted once (append mode) when the watermark passes their end;
-heartbeat rows only move the watermark and never reach an aggregate.
+Windows are emitted once (append mode) when the watermark passes their end.
+Heartbeat rows move the watermark and count for nothing. They are left out
+inside the aggregates: a filter before them would be moved below the watermark,
+which would then never see them and would hold the last windows back.
 """
 
 from __future__ import annotations
@@ -12,6 +14,11 @@ from pyspark.sql import functions as F
 from murmur.operators.metrics import gauge_band, most_frequent_term
 
 
+def _real(value):
+    """The value of a message; null for a heartbeat."""
+    return F.when(~F.col("_heartbeat"), value)
+
+
 def _event_time_ms(col: str):
     return F.timestamp_micros((F.col(col) * 1000).cast("bigint"))
 
@@ -19,34 +26,34 @@ def _event_time_ms(col: str):
 def live_dashboard(stored: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Per channel and minute: counts, mean and median sentiment, mean engagement."""
     s = stored.filter(F.col("timestamp").isNotNull()).withColumn("event_time", _event_time_ms("timestamp"))
-    s = s.withWatermark("event_time", delay).filter(~F.col("_heartbeat"))
+    s = s.withWatermark("event_time", delay)
     out = s.groupBy("channel", F.window("event_time", "1 minute")).agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.avg(F.col("mex_sentiment").cast("double")).alias("avg_sentiment"),
-        F.percentile_approx(F.col("mex_sentiment").cast("double"), 0.5, 10_000).alias("median_sentiment"),
-        F.avg(F.col("engagement").cast("double")).alias("avg_engagement"),
+        F.count(_real(F.lit(1))).alias("n_messages"),
+        F.avg(_real(F.col("mex_sentiment").cast("double"))).alias("avg_sentiment"),
+        F.percentile_approx(_real(F.col("mex_sentiment").cast("double")), 0.5, 10_000).alias("median_sentiment"),
+        F.avg(_real(F.col("engagement").cast("double"))).alias("avg_engagement"),
     )
-    return out.select("channel", F.col("window.start").alias("window_start"), "n_messages", "avg_sentiment",
+    return out.filter("n_messages > 0").select("channel", F.col("window.start").alias("window_start"), "n_messages", "avg_sentiment",
                       "median_sentiment", "avg_engagement")
 
 
 def engagement_gauge_stream(stored: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Sliding 15-minute windows every minute: mean engagement and its band."""
     s = stored.filter(F.col("timestamp").isNotNull()).withColumn("event_time", _event_time_ms("timestamp"))
-    s = s.withWatermark("event_time", delay).filter(~F.col("_heartbeat"))
+    s = s.withWatermark("event_time", delay)
     out = s.groupBy("channel", F.window("event_time", "15 minutes", "1 minute")).agg(
-        F.count(F.lit(1)).alias("n_messages"), F.avg(F.col("engagement").cast("double")).alias("avg_engagement"))
-    return out.select("channel", F.col("window.start").alias("window_start"), "n_messages", "avg_engagement",
+        F.count(_real(F.lit(1))).alias("n_messages"), F.avg(_real(F.col("engagement").cast("double"))).alias("avg_engagement"))
+    return out.filter("n_messages > 0").select("channel", F.col("window.start").alias("window_start"), "n_messages", "avg_engagement",
                       gauge_band(F.col("avg_engagement")).alias("band"))
 
 
 def keyword_cloud_stream(snapshots: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Sliding 15 s windows every 5 s: mean weight and rows per keyword."""
     s = snapshots.withColumn("event_time", _event_time_ms("timestamp"))
-    s = s.withWatermark("event_time", delay).filter(~F.col("_heartbeat"))
+    s = s.withWatermark("event_time", delay)
     out = s.groupBy("channel", F.window("event_time", "15 seconds", "5 seconds"), "keyword").agg(
-        F.avg(F.col("weight").cast("double")).alias("avg_weight"), F.count(F.lit(1)).alias("n_rows"))
-    return out.select("channel", F.col("window.start").alias("window_start"), "keyword", "avg_weight", "n_rows")
+        F.avg(_real(F.col("weight").cast("double"))).alias("avg_weight"), F.count(_real(F.lit(1))).alias("n_rows"))
+    return out.filter("n_rows > 0").select("channel", F.col("window.start").alias("window_start"), "keyword", "avg_weight", "n_rows")
 
 
 def trending_keywords_stream(messages: DataFrame, gap_ms: int = 5000, lambda_per_ms: float = 0.01,

@@ -87,3 +87,14 @@ def test_stratified_folds_balanced(spark):
     for lab in (0, 1):
         sizes = [r["count"] for r in folds if r.label == lab]
         assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+
+
+def test_hashed_tfidf_weighs_buckets_unseen_in_training(spark):
+    import math
+
+    from murmur.operators import features
+
+    train = spark.createDataFrame([(["a"],), (["a", "b"],)], "tokens array<string>")
+    docs = spark.createDataFrame([("x", ["b", "new", "new"])], "doc_id string, tokens array<string>")
+    weights = sorted(r.weight for r in features.hashed_tfidf(train, docs, "doc_id", "tokens").collect())
+    assert weights == [math.log(3 / 2), 2 * math.log(3)]

@@ -34,3 +34,12 @@ def test_split_is_seeded(spark):
     a = sampling.train_test_split(_rows(spark), 0.2, 9).filter("split = 'test'").count()
     b = sampling.train_test_split(_rows(spark).repartition(7), 0.2, 9).filter("split = 'test'").count()
     assert a == b and 60 < a < 180
+
+
+def test_split_and_order_ignore_the_file_layout(spark, tables, tmp_path):
+    from murmur.plans import explore_jobs
+
+    spark.read.parquet(f"{tables}/sentiment_corpus.parquet").repartition(5).write.parquet(str(tmp_path / "sentiment_corpus.parquet"))
+    for job in (explore_jobs.train_test_split, explore_jobs.shuffle_rows):
+        one, other = (sorted(map(str, job(spark, folder).collect())) for folder in (tables, str(tmp_path)))
+        assert one == other

@@ -36,3 +36,10 @@ def test_engagement_stream_survives_restart(spark):
     want = sorted(tuple(r) for r in metrics.engagement_rate(msgs).select("seq", "msg_index", "engagement").collect())
     assert [g[:2] for g in got] == [w[:2] for w in want]
     assert all(abs(g[2] - w[2]) < 1e-9 for g, w in zip(got, want))
+
+
+def test_dashboard_counts_every_message(spark, tables):
+    from murmur.plans import stream_jobs
+
+    stored = spark.read.parquet(f"{tables}/message_index.parquet").filter("timestamp is not null").count()
+    assert stream_jobs.live_dashboard(spark, tables).groupBy().sum("n_messages").first()[0] == stored
