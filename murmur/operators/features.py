@@ -124,6 +124,14 @@ def hashed_tfidf(train_tokens: DataFrame, docs: DataFrame, key: str, tokens_col:
     return out.filter(F.col("weight") != 0)
 
 
+def known_tokens(docs: DataFrame, key: str, tokens_col: str, words: DataFrame) -> DataFrame:
+    """Keep only the tokens found in ``words`` (column ``word``), so that unknown ones don't dilute a mean vector."""
+    tokens = docs.select(key, explode_values(F.col(tokens_col)).alias("word"))
+    kept = tokens.join(words, "word").groupBy(key).agg(F.collect_list("word").alias("_kept"))
+    return docs.join(kept, key, "left").withColumn(
+        tokens_col, F.coalesce("_kept", F.array().cast("array<string>"))).drop("_kept")
+
+
 def index_labels(df: DataFrame, col: str) -> DataFrame:
     """MLlib label indexing (most frequent first, ties by label text)."""
     labels = df.filter(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("label"))

@@ -266,7 +266,7 @@ def document_embeddings(spark, tables_dir, vector_size=100, window=5, min_count=
     w2v = Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, maxIter=epochs, seed=seed,
                    inputCol="tokens", outputCol="embedding").fit(toks.transform(norm.transform(corpus)))
     msgs = table(spark, tables_dir, "message_index").select("doc_id", F.col("mex").alias("text"))
-    emb = w2v.transform(toks.transform(norm.transform(msgs)))
+    emb = w2v.transform(ft.known_tokens(toks.transform(norm.transform(msgs)), "doc_id", "tokens", w2v.getVectors().select("word")))
     return emb.select("doc_id", F.when(F.col("text").isNotNull(), vector_to_array("embedding")).alias("vector"))
 
 

@@ -98,3 +98,12 @@ def test_hashed_tfidf_weighs_buckets_unseen_in_training(spark):
     docs = spark.createDataFrame([("x", ["b", "new", "new"])], "doc_id string, tokens array<string>")
     weights = sorted(r.weight for r in features.hashed_tfidf(train, docs, "doc_id", "tokens").collect())
     assert weights == [math.log(3 / 2), 2 * math.log(3)]
+
+
+def test_unknown_words_leave_a_mean_vector_alone(spark):
+    from murmur.operators import features
+
+    docs = spark.createDataFrame([("x", ["a", "new", "a", "b"]), ("y", ["new"])], "id string, tokens array<string>")
+    words = spark.createDataFrame([("a",), ("b",)], "word string")
+    kept = {r.id: sorted(r.tokens) for r in features.known_tokens(docs, "id", "tokens", words).collect()}
+    assert kept == {"x": ["a", "a", "b"], "y": []}
