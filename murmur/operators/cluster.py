@@ -3,6 +3,8 @@ Davies-Bouldin and cluster labelling by common terms."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -69,49 +71,62 @@ def kmeans_elbow(vectors: DataFrame, ks=range(100, 900, 100), max_iter: int = 80
     return vectors.sparkSession.createDataFrame(rows, "k int, sse double, n_clusters int")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Smallest node id of each node's component (min-label propagation).
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Smallest node id of each node's component.
 
-    ``edges`` (src, dst) are undirected; ``nodes`` (id). Each round is a join
-    and a grouped minimum; lineage is cut every round.
+    ``edges`` (src, dst) are undirected; ``nodes`` (id). Every round takes the
+    smallest label among the neighbours and then that label's own label, so
+    long chains shrink quickly; it ends when no label changes.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = cut_lineage(und)
+    und = cut_lineage(edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     labels = cut_lineage(nodes.select("id", F.col("id").alias("comp")))
-    for _ in range(max_rounds):
-        prop = und.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(F.min("comp").alias("cand"))
-        new = labels.join(prop.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.least("comp", F.coalesce("cand", "comp")).alias("comp"), (F.col("cand") < F.col("comp")).alias("_chg"))
-        new = cut_lineage(new)
-        changed = new.filter(F.col("_chg")).limit(1).count()
-        labels = new.drop("_chg")
-        if changed == 0:
-            break
-    return labels
-
-
-def dbscan(vectors: DataFrame, eps: float = 0.83, min_samples: int = 400, pairs: DataFrame | None = None) -> DataFrame:
-    """(vec_id, cluster, is_core); noise is -1. Every point is its own neighbour."""
-    pairs = pairs if pairs is not None else cut_lineage(vx.radius_join(vectors, eps))
-    ids = vectors.select("id")
-    deg = pairs.select(F.col("a_id").alias("id")).unionByName(pairs.select(F.col("b_id").alias("id"))).groupBy("id").agg(
-        F.count(F.lit(1)).alias("deg"))
-    pts = ids.join(deg, "id", "left").select("id", ((F.coalesce("deg", F.lit(0)) + 1) >= min_samples).alias("is_core"))
-    pts = cut_lineage(pts)
+    while True:
+        nearby = und.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(F.min("comp").alias("_near"))
+        lower = cut_lineage(labels.join(nearby, "id", "left").select(
+            "id", F.col("comp").alias("_was"), F.least("comp", F.coalesce("_near", "comp")).alias("comp")))
+        own = lower.select(F.col("id").alias("comp"), F.col("comp").alias("_own"))
+        jumped = cut_lineage(lower.join(own, "comp").select("id", F.col("_own").alias("comp"), (F.col("_own") != F.col("_was")).alias("_changed")))
+        labels = jumped.select("id", "comp")
+        if jumped.filter("_changed").isEmpty():
+            return labels
+
+
+class Neighbourhoods(NamedTuple):
+    """Distinct vectors, the rows that repeat them, and the distinct pairs within the radius."""
+
+    distinct: DataFrame
+    copies: DataFrame
+    pairs: DataFrame
+
+
+def neighbourhoods(vectors: DataFrame, eps: float) -> Neighbourhoods:
+    distinct, copies = vx.distinct_vectors(vectors)
+    return Neighbourhoods(distinct, copies, cut_lineage(vx.radius_join(distinct, eps)))
+
+
+def dbscan(vectors: DataFrame, eps: float = 0.83, min_samples: int = 400, near: Neighbourhoods | None = None) -> DataFrame:
+    """(vec_id, cluster, is_core); noise is -1. Every point is its own neighbour.
+
+    Identical rows share their neighbours, so pairs are only formed between
+    distinct vectors, each counting as many times as it occurs.
+    """
+    distinct, copies, pairs = near or neighbourhoods(vectors, eps)
+    sym = pairs.select(F.col("a_id").alias("id"), F.col("b_id").alias("other")).unionByName(
+        pairs.select(F.col("b_id").alias("id"), F.col("a_id").alias("other")))
+    weights = distinct.select("id", "w")
+    deg = sym.join(weights.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.sum("w").alias("deg"))
+    pts = cut_lineage(weights.join(deg, "id", "left").select(
+        "id", ((F.coalesce("deg", F.lit(0.0)) + F.col("w")) >= min_samples).alias("is_core")))
     core = pts.filter("is_core").select("id")
     core_edges = pairs.join(core.withColumnRenamed("id", "a_id"), "a_id", "left_semi").join(
         core.withColumnRenamed("id", "b_id"), "b_id", "left_semi").select(F.col("a_id").alias("src"), F.col("b_id").alias("dst"))
     comps = connected_components(core_edges, core)
     # Border points take the smallest adjacent cluster id.
-    sym = pairs.select(F.col("a_id").alias("p"), F.col("b_id").alias("q")).unionByName(
-        pairs.select(F.col("b_id").alias("p"), F.col("a_id").alias("q")))
-    border = sym.join(comps.withColumnRenamed("id", "q"), "q").groupBy("p").agg(F.min("comp").alias("bc"))
-    out = pts.join(comps, "id", "left").join(border.withColumnRenamed("p", "id"), "id", "left").select(
-        F.col("id").alias("vec_id"),
-        F.when(F.col("is_core"), F.col("comp")).when(F.col("bc").isNotNull(), F.col("bc")).otherwise(F.lit(-1)).cast("bigint").alias("cluster"),
-        "is_core",
-    )
-    return out
+    border = sym.join(comps.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("comp").alias("bc"))
+    labels = cut_lineage(pts.join(comps, "id", "left").join(border, "id", "left").select(
+        F.col("id").alias("vec_id"), F.coalesce("comp", "bc", F.lit(-1)).cast("bigint").alias("cluster"), "is_core"))
+    repeats = copies.join(labels.withColumnRenamed("vec_id", "first_id"), "first_id")
+    return labels.unionByName(repeats.select(F.col("id").alias("vec_id"), "cluster", "is_core"))
 
 
 def dbscan_summary(labels: DataFrame) -> DataFrame:
@@ -125,10 +140,13 @@ def dbscan_summary(labels: DataFrame) -> DataFrame:
 def silhouette(labelled: DataFrame) -> DataFrame:
     """Mean silhouette on Euclidean distance over (id, v, label) rows.
 
-    Per block pair, the kernel sums each row's distances to the other
-    block's rows by label; the sums are then combined per (row, label).
+    Rows equal in vector and label count as one row with a weight. Per block
+    pair, the kernel sums each row's distances to the other block's rows by
+    label; the sums are then combined per (row, label).
     """
-    df = labelled.filter(F.col("label").isNotNull()).select("id", "v", F.col("label").cast("long").alias("label"))
+    df = labelled.filter(F.col("label").isNotNull()).groupBy("v", F.col("label").cast("long").alias("label")).agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).cast("double").alias("w"))
+    df = cut_lineage(df)
     n = df.count()
     nb = vx.n_blocks(n)
     pairs = vx.block_pairs(df, nb, ordered=True)
@@ -136,35 +154,36 @@ def silhouette(labelled: DataFrame) -> DataFrame:
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         left, right = pdf[pdf["side"] == 0], pdf[pdf["side"] == 1]
         if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"id": [], "label": [], "other": [], "s": [], "c": []})
+            return pd.DataFrame({"id": [], "label": [], "w": [], "other": [], "s": [], "c": []})
         A, B = vx._matrix(left), vx._matrix(right)
         lab_b = right["label"].to_numpy()
         uniq, inv = np.unique(lab_b, return_inverse=True)
         onehot = np.zeros((len(lab_b), len(uniq)))
-        onehot[np.arange(len(lab_b)), inv] = 1.0
+        onehot[np.arange(len(lab_b)), inv] = right["w"].to_numpy()
         counts = onehot.sum(axis=0)
         sums = np.zeros((len(A), len(uniq)))
         for s, d in vx._distances(A, B):
             sums[s:s + vx.CHUNK] = d @ onehot
         ids = np.repeat(left["id"].to_numpy(), len(uniq))
         labs = np.repeat(left["label"].to_numpy(), len(uniq))
-        return pd.DataFrame({"id": ids, "label": labs, "other": np.tile(uniq, len(A)),
+        weights = np.repeat(left["w"].to_numpy(), len(uniq))
+        return pd.DataFrame({"id": ids, "label": labs, "w": weights, "other": np.tile(uniq, len(A)),
                              "s": sums.ravel(), "c": np.tile(counts, len(A))})
 
-    part = pairs.groupBy("pair").applyInPandas(kernel, "id long, label long, other long, s double, c double")
-    per = part.groupBy("id", "label", "other").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
-    own = per.filter(F.col("label") == F.col("other")).select("id", (F.col("c") - 1).alias("own_n"),
+    part = pairs.groupBy("pair").applyInPandas(kernel, "id long, label long, w double, other long, s double, c double")
+    per = part.groupBy("id", "label", "w", "other").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
+    own = per.filter(F.col("label") == F.col("other")).select("id", "w", (F.col("c") - 1).alias("own_n"),
                                                               F.when(F.col("c") > 1, F.col("s") / (F.col("c") - 1)).alias("a"))
     other = per.filter(F.col("label") != F.col("other")).groupBy("id").agg(F.min(F.col("s") / F.col("c")).alias("b"))
     s = own.join(other, "id", "left").select(
         F.when((F.col("own_n") <= 0) | F.col("b").isNull(), F.lit(0.0)).when(
             F.greatest("a", "b") == 0, F.lit(0.0)).otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")).alias("s"),
-        (F.col("own_n") > 0).alias("paired"))
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("n_labels"))
-    agg = s.agg(F.avg("s").alias("score"), F.max(F.col("paired").cast("int")).alias("any_pair"))
+        (F.col("own_n") > 0).alias("paired"), "w")
+    stats = df.agg(F.sum("w").alias("n"), F.count_distinct("label").alias("n_labels"))
+    agg = s.agg((F.sum(F.col("s") * F.col("w")) / F.sum("w")).alias("score"), F.max(F.col("paired").cast("int")).alias("any_pair"))
     return agg.crossJoin(stats).select(
         F.when((F.col("n_labels") >= 2) & (F.col("any_pair") == 1), F.col("score")).alias("score"),
-        F.col("n").cast("bigint"), F.col("n_labels").cast("bigint"))
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.col("n_labels").cast("bigint"))
 
 
 def davies_bouldin(labelled: DataFrame) -> DataFrame:

@@ -18,8 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.runtime import cut_lineage
+
 BLOCK_ROWS = 1024
 CHUNK = 64
+SALTS = 32
 
 
 def n_blocks(n: int, block_rows: int = BLOCK_ROWS) -> int:
@@ -50,6 +53,19 @@ def block_pairs(vectors: DataFrame, n_blk: int, ordered: bool = False) -> DataFr
     return rows.unionByName(cols).drop("_o")
 
 
+def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct vectors (id = smallest id, v, w = rows) and the other rows (id, first_id).
+
+    One vector may hold a large part of all rows, so its rows are spread over salts.
+    """
+    distinct = cut_lineage(vectors.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).cast("double").alias("w")))
+    repeated = distinct.filter("w > 1").select(
+        "v", F.col("id").alias("first_id"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_s"))
+    rows = vectors.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int").alias("_s"))
+    copies = rows.join(repeated, ["v", "_s"]).filter(F.col("id") != F.col("first_id")).select("id", "first_id")
+    return distinct.select("id", "v", "w"), cut_lineage(copies)
+
+
 def _matrix(pdf: pd.DataFrame) -> np.ndarray:
     if len(pdf) == 0:
         return np.zeros((0, 0))

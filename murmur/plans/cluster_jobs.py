@@ -52,10 +52,10 @@ def dbscan_summary(spark, tables_dir, eps=0.83, min_samples=400):
 def dbscan_sweep(spark, tables_dir, eps=0.83, min_samples=range(100, 900, 100)):
     """Density clustering for each min_samples on one cached radius join."""
     vecs = cut_lineage(valid(spark, tables_dir).select("id", "v"))
-    pairs = cut_lineage(vx.radius_join(vecs, eps))
+    near = cluster.neighbourhoods(vecs, eps)
     rows = []
     for m in min_samples:
-        labels = cluster.dbscan(vecs, eps, m, pairs)
+        labels = cluster.dbscan(vecs, eps, m, near)
         summ = cluster.dbscan_summary(labels).first()
         lab = vecs.join(labels.select(F.col("vec_id").alias("id"), F.col("cluster").alias("label")), "id")
         score = cluster.silhouette(lab).first()["score"]

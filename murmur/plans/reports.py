@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -44,44 +45,42 @@ def corpus_profile_report(spark, tables_dir, out_dir=None):
     return spark.createDataFrame(rows, "section string, n_rows bigint, path string")
 
 
-REFERENCE_SETTINGS = {"kmeans": 200, "ward": 16, "average": 14, "complete": 22, "single": 8}
+DEFAULT_SETTINGS = {"kmeans": 200, "ward": 16, "average": 14, "complete": 22, "single": 8}
+METHODS = (*DEFAULT_SETTINGS, "dbscan")
 
 
-def corpus_cluster_report(spark, tables_dir, eps=0.83, min_samples=400, exact_limit=256, settings=None, out_dir=None):
+def corpus_cluster_report(spark, tables_dir, eps=0.83, min_samples=400, settings=None, out_dir=None):
     """Cluster the corpus TF-IDF features with every method and compare them.
 
-    Features are persisted once; identical vectors are collapsed for the
-    pairwise steps. Each method's assignment, with common-term labels, is
-    written under ``out_dir``.
+    Features are written once. Each method's assignment, with common-term
+    labels, is written under ``out_dir``.
     """
-    settings = {**REFERENCE_SETTINGS, **(settings or {})}
+    settings = {**DEFAULT_SETTINGS, **(settings or {})}
     feats, terms = clustering_feature_table(spark, tables_dir)
     rows = cut_lineage(feats.select(F.monotonically_increasing_id().alias("id"), F.col("features").alias("v")))
     out = out_dir or work_dir(spark, "corpus_clusters")
-    labelled = {}
-    km = cluster.kmeans_assign(rows, settings["kmeans"])
-    labelled["kmeans"] = km.select(F.col("vec_id").alias("id"), F.col("cluster").cast("long").alias("label"))
-    for m in ("ward", "average", "complete", "single"):
-        lab = hierarchy.agglomerative_rows(rows, m, settings[m], exact_limit)
-        labelled[m] = lab.select(F.col("vec_id").alias("id"), F.col("cluster").alias("label"))
-    db = cluster.dbscan(rows, eps, min_samples)
-    labelled["dbscan"] = db.select(F.col("vec_id").alias("id"), F.col("cluster").alias("label"))
-    term_arr = F.lit(terms)
-    result = []
-    for m, lab in labelled.items():
-        lab = cut_lineage(lab)
-        with_terms = rows.join(lab, "id").select(
-            "id", "label", F.filter(F.transform(F.arrays_zip(term_arr.alias("t"), F.col("v").alias("x")),
-                                                lambda z: F.when(z["x"] > 0, z["t"])), lambda t: t.isNotNull()).alias("terms"))
-        common = cluster.cluster_common_terms(with_terms, "label", "terms")
-        lab.join(common.withColumnRenamed("cluster", "label"), "label", "left").write.mode("overwrite").parquet(
-            os.path.join(out, m))
-        data = rows.join(lab, "id")
-        sil = cluster.silhouette(data).first()
-        dbi = cluster.davies_bouldin(data).first()
-        stats = lab.agg(F.count_distinct(F.when(F.col("label") != -1, F.col("label"))).alias("c"),
-                        F.count_if(F.col("label") == -1).alias("noise")).first()
-        result.append((m, int(stats["c"]), int(stats["noise"]), sil["score"], dbi["db_index"]))
+    present = F.filter(F.transform(F.arrays_zip(F.lit(terms).alias("t"), F.col("v").alias("x")),
+                                   lambda z: F.when(z["x"] > 0, z["t"])), lambda t: t.isNotNull())
+
+    def clusters(method):
+        if method == "kmeans":
+            return cluster.kmeans_assign(rows, settings["kmeans"])
+        if method == "dbscan":
+            return cluster.dbscan(rows, eps, min_samples)
+        return hierarchy.agglomerative_rows(rows, method, settings[method])
+
+    def compared(method):
+        labels = clusters(method).select(F.col("vec_id").alias("id"), F.col("cluster").cast("long").alias("label"))
+        data = cut_lineage(rows.join(labels, "id"))
+        common = cluster.cluster_common_terms(data.select("label", present.alias("terms")), "label", "terms")
+        data.select("id", "label").join(common.withColumnRenamed("cluster", "label"), "label", "left").write.mode(
+            "overwrite").parquet(os.path.join(out, method))
+        stats = data.agg(F.count_distinct(F.when(F.col("label") != -1, F.col("label"))), F.count_if(F.col("label") == -1)).first()
+        return (method, *stats, cluster.silhouette(data).first()["score"], cluster.davies_bouldin(data).first()["db_index"])
+
+    # The methods don't depend on each other: their jobs share the cluster.
+    with ThreadPoolExecutor(len(METHODS)) as pool:
+        result = list(pool.map(compared, METHODS))
     df = spark.createDataFrame(result, "method string, n_clusters bigint, n_noise bigint, silhouette double, davies_bouldin double")
     df.write.mode("overwrite").parquet(os.path.join(out, "comparison"))
     return df

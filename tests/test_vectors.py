@@ -1,7 +1,8 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from murmur.operators import cluster
+from murmur.operators import cluster, hierarchy
 from murmur.operators import vectors as vx
 
 
@@ -85,41 +86,49 @@ def test_k_distance_and_eps(spark):
     assert F is not None
 
 
-def test_agglomerative_matches_greedy(spark):
-    from murmur.operators import hierarchy
-
-    rng = np.random.RandomState(4)
-    X = rng.normal(size=(12, 2))
+def _greedy(X, method, k):
+    """Merge the closest pair of clusters until k remain; ties by the smaller pair of ids."""
     D = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
+    cl = {i: [i] for i in range(len(X))}
 
-    def greedy(method, k):
-        cl = {i: [i] for i in range(len(X))}
+    def link(a, b):
+        A, B = cl[a], cl[b]
+        if method == "ward":
+            return np.sqrt(2 * len(A) * len(B) / (len(A) + len(B))) * np.linalg.norm(X[A].mean(0) - X[B].mean(0))
+        return {"single": np.min, "complete": np.max, "average": np.mean}[method](D[np.ix_(A, B)])
 
-        def link(a, b):
-            A, B = cl[a], cl[b]
-            if method == "single":
-                return D[np.ix_(A, B)].min()
-            if method == "complete":
-                return D[np.ix_(A, B)].max()
-            if method == "average":
-                return D[np.ix_(A, B)].mean()
-            ca, cb = X[A].mean(0), X[B].mean(0)
-            return np.sqrt(2 * len(A) * len(B) / (len(A) + len(B))) * np.linalg.norm(ca - cb)
+    while len(cl) > k:
+        _, a, b = min((link(a, b), a, b) for a in cl for b in cl if a < b)
+        cl[a] = cl[a] + cl.pop(b)
+    return {p: c for c, ps in cl.items() for p in ps}
 
-        while len(cl) > k:
-            _, a, b = min((link(a, b), a, b) for a in cl for b in cl if a < b)
-            cl[a] = cl[a] + cl.pop(b)
-        return {p: c for c, ps in cl.items() for p in ps}
 
-    rows = spark.createDataFrame([(i, [float(x) for x in X[i]]) for i in range(12)], "id long, v array<double>")
-    for method in hierarchy.METHODS:
-        got = {r.vec_id: r.cluster for r in hierarchy.agglomerative_rows(rows, method, 3).collect()}
-        assert got == greedy(method, 3), method
+@pytest.mark.parametrize("method", hierarchy.METHODS)
+@pytest.mark.parametrize("finish", [hierarchy.FINISH_CLUSTERS, 12])
+def test_agglomerative_matches_greedy(spark, method, finish):
+    X = np.random.RandomState(4).normal(size=(24, 2))
+    X[3] = X[9] = X[17]  # identical rows
+    X[5] += 40.0  # two outliers near each other
+    X[6] = X[5] + 3.0
+    rows = _vecs(spark, X)
+    tree = hierarchy.merge_tree(rows, method, finish)
+    for k in (4, 22):
+        got = {r.vec_id: r.cluster for r in hierarchy.cut_tree(rows, tree, k).collect()}
+        assert got == _greedy(X, method, k)
 
 
-def test_linkage_last_merge_example(spark):
-    from murmur.operators import hierarchy
+def test_agglomerative_small_inputs(spark):
+    def clusters(points, k, method="ward"):
+        return [r.cluster for r in hierarchy.agglomerative_rows(_vecs(spark, points), method, k).orderBy("vec_id").collect()]
+
+    assert clusters([0, 0, 5], 5) == [0, 1, 2]  # no more rows than clusters
+    assert clusters([0, 0, 5], 2) == [0, 0, 2]
+    assert clusters([0, 5, 6, 8, 9], 2, "single") == [0, 1, 1, 1, 1]
+    assert hierarchy.agglomerative_rows(_vecs(spark, [1]).limit(0), "average", 3).count() == 0
 
-    pts = spark.createDataFrame([(i, [float(x)], 1.0) for i, x in enumerate([0, 1, 10, 11])], "id long, v array<double>, w double")
-    last = {m: hierarchy.linkage_table(pts, m).orderBy("step").collect()[-1].dist for m in ("single", "average", "complete")}
-    assert last == {"single": 9.0, "average": 10.0, "complete": 11.0}
+
+def test_linkage_last_merge_example(spark):
+    pts = _vecs(spark, [0, 1, 10, 11])
+    last = {m: hierarchy.linkage_table(pts, m).orderBy("step").collect()[-1] for m in ("single", "average", "complete")}
+    assert {m: r.dist for m, r in last.items()} == {"single": 9.0, "average": 10.0, "complete": 11.0}
+    assert all((r.step, r.left, r.right, r.size) == (3, 0, 2, 4) for r in last.values())
