@@ -10,11 +10,10 @@ vocabulary and coefficients live on the driver, as in any MLlib model.
 from __future__ import annotations
 
 import math
-import time
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes
-from pyspark.ml.feature import MinMaxScaler, Word2Vec
+from pyspark.ml.feature import MinMaxScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,12 +145,13 @@ def fit_model(train: DataFrame, feature_kind: str, family: str, params: dict | N
     else:
         fp = {**W2V_DEFAULTS, **feat_params}
         toks = WhitespaceTokens(inputCol=norm_col, outputCol="tokens")
-        w2v = Word2Vec(vectorSize=int(fp["vector_size"]), windowSize=int(fp["window"]), minCount=int(fp["min_count"]),
-                       maxIter=int(fp["epochs"]), seed=seed, inputCol="tokens", outputCol="embedding")
-        w2v_model = w2v.fit(toks.transform(base))
-        stages += [toks, w2v_model]
+        w2v_model = ft.fit_word_vectors(toks.transform(base), "tokens", fp["vector_size"], fp["window"], fp["min_count"],
+                                        fp["epochs"], seed)
+        known = ft.known_token_stages(w2v_model, "tokens", "known_tokens")
+        w2v_model.setInputCol("known_tokens")
+        stages += [toks, *known, w2v_model]
         if family == "MultinomialNB":
-            emb = PipelineModel([toks, w2v_model]).transform(base)
+            emb = PipelineModel([toks, *known, w2v_model]).transform(base)
             scaler = MinMaxScaler(inputCol="embedding", outputCol="_scaled").fit(emb)
             stages += [scaler, ClipAtZero(inputCol="_scaled", outputCol="features")]
         else:
@@ -181,9 +181,3 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 def accuracy(scored: DataFrame, label: str = "label") -> float:
     r = scored.agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0]
     return float(r) if r is not None else float("nan")
-
-
-def timed_fit(train, *args, **kwargs):
-    t = time.perf_counter()
-    m = fit_model(train, *args, **kwargs)
-    return m, time.perf_counter() - t

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StringIndexer
+from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer, StopWordsRemover,
+                                StringIndexer, Word2Vec, Word2VecModel)
 from pyspark import StorageLevel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
@@ -124,12 +125,20 @@ def hashed_tfidf(train_tokens: DataFrame, docs: DataFrame, key: str, tokens_col:
     return out.filter(F.col("weight") != 0)
 
 
-def known_tokens(docs: DataFrame, key: str, tokens_col: str, words: DataFrame) -> DataFrame:
-    """Keep only the tokens found in ``words`` (column ``word``), so that unknown ones don't dilute a mean vector."""
-    tokens = docs.select(key, explode_values(F.col(tokens_col)).alias("word"))
-    kept = tokens.join(words, "word").groupBy(key).agg(F.collect_list("word").alias("_kept"))
-    return docs.join(kept, key, "left").withColumn(
-        tokens_col, F.coalesce("_kept", F.array().cast("array<string>"))).drop("_kept")
+def fit_word_vectors(docs: DataFrame, tokens_col: str, vector_size: int = 100, window: int = 5, min_count: int = 1,
+                     epochs: int = 100, seed: int = 42) -> Word2VecModel:
+    """Word vectors learned on all task slots at once; ``embedding`` holds a text's mean vector."""
+    slots = docs.sparkSession.sparkContext.defaultParallelism
+    return Word2Vec(vectorSize=int(vector_size), windowSize=int(window), minCount=int(min_count), maxIter=int(epochs),
+                    numPartitions=slots, seed=seed, inputCol=tokens_col, outputCol="embedding").fit(docs)
+
+
+def known_token_stages(model: Word2VecModel, tokens_col: str, out_col: str) -> list:
+    """Stages that keep only the words the model knows, so that others don't dilute a mean vector."""
+    words = [r[0] for r in model.getVectors().select("word").collect()]
+    others = StopWordsRemover(inputCol=tokens_col, outputCol="_other_words", stopWords=words, caseSensitive=True)
+    known = SQLTransformer(statement=f"SELECT *, filter({tokens_col}, t -> NOT array_contains(_other_words, t)) AS {out_col} FROM __THIS__")
+    return [others, known]
 
 
 def index_labels(df: DataFrame, col: str) -> DataFrame:
@@ -169,7 +178,3 @@ def min_max_scale(vectors: DataFrame, vec: str = "v", out: str = "scaled") -> Da
         lambda x, i: F.when(F.element_at(rng_c, i + 1) > 0, (x - F.element_at(lo_c, i + 1)) / F.element_at(rng_c, i + 1)).otherwise(F.lit(0.0)),
     )
     return vectors.withColumn(out, scaled)
-
-
-def idf_value(n_docs: int, df: int) -> float:
-    return math.log((1 + n_docs) / (1 + df)) + 1.0

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -137,7 +136,7 @@ def random_search(spark, tables_dir, n_iter=3, folds=5, seed=42, spaces=None, mo
     return _trials_df(spark, rows)
 
 
-def sentiment_model_search(spark, tables_dir, n_first=5, n_second=2, folds=5, seed=42, spaces=None,
+def sentiment_model_search(spark, tables_dir, n_first=10, n_second=2, folds=5, seed=42, spaces=None,
                            sample_size=50_000, log_dir=None):
     """Two-stage screening with a resumable trial log.
 
@@ -263,10 +262,10 @@ def document_embeddings(spark, tables_dir, vector_size=100, window=5, min_count=
     norm = TextNormalizer.of(rs, st, inputCol="text", outputCol="text_norm")
     toks = WhitespaceTokens(inputCol="text_norm", outputCol="tokens")
     corpus = table(spark, tables_dir, "sentiment_corpus").filter(F.col("text").isNotNull()).select("text")
-    w2v = Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, maxIter=epochs, seed=seed,
-                   inputCol="tokens", outputCol="embedding").fit(toks.transform(norm.transform(corpus)))
+    w2v = ft.fit_word_vectors(toks.transform(norm.transform(corpus)), "tokens", vector_size, window, min_count, epochs, seed)
     msgs = table(spark, tables_dir, "message_index").select("doc_id", F.col("mex").alias("text"))
-    emb = w2v.transform(ft.known_tokens(toks.transform(norm.transform(msgs)), "doc_id", "tokens", w2v.getVectors().select("word")))
+    known = ft.known_token_stages(w2v, "tokens", "known_tokens")
+    emb = PipelineModel([norm, toks, *known, w2v.setInputCol("known_tokens")]).transform(msgs)
     return emb.select("doc_id", F.when(F.col("text").isNotNull(), vector_to_array("embedding")).alias("vector"))
 
 

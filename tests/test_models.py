@@ -101,9 +101,10 @@ def test_hashed_tfidf_weighs_buckets_unseen_in_training(spark):
 
 
 def test_unknown_words_leave_a_mean_vector_alone(spark):
-    from murmur.operators import features
+    docs = spark.createDataFrame([(["a", "b", "a", "c"],), (["b", "c"],)], "tokens array<string>")
+    model = ft.fit_word_vectors(docs, "tokens", vector_size=4, epochs=2)
+    stages = PipelineModel([*ft.known_token_stages(model, "tokens", "known"), model.setInputCol("known")])
+    texts = spark.createDataFrame([(["a", "b", "a"],), (["a", "new", "b", "a", "A"],), (["new"],)], "tokens array<string>")
+    plain, diluted, unknown = (r.embedding.toArray().tolist() for r in stages.transform(texts).collect())
+    assert plain == diluted and any(plain) and not any(unknown)
 
-    docs = spark.createDataFrame([("x", ["a", "new", "a", "b"]), ("y", ["new"])], "id string, tokens array<string>")
-    words = spark.createDataFrame([("a",), ("b",)], "word string")
-    kept = {r.id: sorted(r.tokens) for r in features.known_tokens(docs, "id", "tokens", words).collect()}
-    assert kept == {"x": ["a", "a", "b"], "y": []}
