@@ -16,7 +16,7 @@ from murmur.plans.common import rules, stems
 from murmur.plans.model_jobs import split_corpus
 
 
-def fit_mood_model(spark, tables_dir, seed=42, max_features=100, alpha=1.0):
+def fit_mood_model(spark, tables_dir, seed=42, max_features=2000, alpha=1.0):
     data = split_corpus(spark, tables_dir, 0.05, seed)
     model = classify.fit_model(
         data.filter(F.col("split") == "train"), "TFIDF", "MultinomialNB",
@@ -32,7 +32,7 @@ def score_messages(model, messages):
         "text", "prediction", "probability")
 
 
-def mood_trend(spark, tables_dir, size_ms=metrics.HOUR_MS, seed=42, max_features=100):
+def mood_trend(spark, tables_dir, size_ms=metrics.HOUR_MS, seed=42, max_features=2000):
     model, _ = fit_mood_model(spark, tables_dir, seed, max_features)
     msgs = decode_envelopes(spark, tables_dir).filter(F.col("ts").isNotNull())
     scored = score_messages(model, msgs).withColumn("_t", F.unix_millis("ts"))
@@ -42,7 +42,7 @@ def mood_trend(spark, tables_dir, size_ms=metrics.HOUR_MS, seed=42, max_features
     return metrics.moving_average_previous(buckets, "avg_sentiment", "moving_avg")
 
 
-def mood_model_accuracy(spark, tables_dir, seed=42, max_features=100):
+def mood_model_accuracy(spark, tables_dir, seed=42, max_features=2000):
     """Accuracy of the mood model on the held-out 5% of the corpus."""
     model, data = fit_mood_model(spark, tables_dir, seed, max_features)
     test = data.filter(F.col("split") == "test").select("text", "label")

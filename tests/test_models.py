@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -108,3 +109,9 @@ def test_unknown_words_leave_a_mean_vector_alone(spark):
     plain, diluted, unknown = (r.embedding.toArray().tolist() for r in stages.transform(texts).collect())
     assert plain == diluted and any(plain) and not any(unknown)
 
+
+
+def test_mood_model_accuracy(spark):
+    from murmur.plans import mood
+
+    assert mood.mood_model_accuracy(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")) >= 0.70
