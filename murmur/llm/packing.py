@@ -14,6 +14,7 @@ import os
 import zlib
 from bisect import bisect_right
 from collections import Counter
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -76,18 +77,18 @@ class WordTokens(dict):
         self.update(zip(words, (x.tobytes() for x in self.encode([w.decode() for w in words]))))
 
     def learn(self, words: list[bytes]) -> None:
-        """Learn words; those that end in punctuation are put together from their parts."""
+        """Learn words; letters before punctuation are put together from both parts.
+
+        Only letters are sure to end a token: in ``foo),`` the whole ``),`` is one.
+        """
         runs = [word.rstrip(PUNCTUATION).lower() for word in words]
-        new = set(runs) - self.keys()
-        letters = [run for run in new if run.isalpha() or run.decode().lower().isalpha()]
-        self.learn_runs(letters)
-        new.difference_update(letters)
-        tails = [word[len(run):] for word, run in zip(words, runs)]
-        self.learn_whole(list(set(tails) - self.keys()))
-        self.learn_whole([word for word, run in zip(words, runs) if run in new])
-        for word, run, tail in zip(words, runs, tails):
-            if run not in new:
-                self[word] = self[run] + self[tail] if tail else self[run]
+        letters = {run for run in set(runs) if run.isalpha() or normalize("NFC", run.decode()).lower().isalpha()}
+        self.learn_runs(list(letters - self.keys()))
+        whole = {word[len(run):] if run in letters else word for word, run in zip(words, runs)}
+        self.learn_whole(list(whole - self.keys()))
+        for word, run in zip(words, runs):
+            if run in letters:
+                self[word] = self[run] + self[word[len(run):]]
 
     def texts(self, texts: list[str | None]) -> list[bytes]:
         split = [(x or "").encode().split() for x in texts]

@@ -129,6 +129,15 @@ def test_packing_places_every_token_once(docs, rows):
     assert len(places) <= math.ceil(sum(r.length for r in result) / 2048) + 1
 
 
+def test_words_get_the_same_tokens_in_every_block():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    blocks = [["foo) word\" [ip] 3.5 \u0958 <|endoftext|>"], ["foo), word\". [ip]!! 3.5, \u0958. Foo, \u0130. <|ENDOFTEXT|> !!"], ["FOO), foo. 3.5) ),"]]
+    words = packing.WordTokens(path)
+    for texts in blocks:
+        expected = [np.array(words.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert words.texts(texts) == expected
+
+
 def test_bin_completion_finds_perfect_fillings():
     rng = random.Random(8)
     counts = Counter()
