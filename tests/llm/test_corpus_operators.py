@@ -236,6 +236,13 @@ def test_main_text_of_odd_pages(spark):
     assert [r.text for r in got] == ["A & B\nFirst line of text.\nSecond <one>, longer than the first."] * 2 + ["", ""]
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon></svg-icon>", "<template-card>", "<title-bar a='b'></title-bar>", "<svg/>", "<svg a='>' b=\"/\" />",
+                                 "<svg a='/'><path d='M0'/>hidden</svg>", "<script src='a'/>hidden</script >"])
+def test_text_after_an_icon_or_custom_element_is_read(tag):
+    texts = html_text.read_page(f"<p>a</p>{tag}<p>whole article</p>").texts
+    assert [text for _, _, text in texts] == ["a", "whole article"]
+
+
 def test_dropped_nodes_have_no_kept_ones_below():
     rng = random.Random(5)
     parents = [-1] + [rng.randrange(i) for i in range(1, 60)]
