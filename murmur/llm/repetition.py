@@ -4,7 +4,8 @@ The words of each text are sorted by suffix (prefix doubling over a block of
 documents at a time). The longest common prefix of neighbours in that order
 gives, for every position, the longest passage that starts there and occurs
 again in the text: the maximal repeated passages. Their united spans and the
-longest one are limited.
+longest one are limited. They count from fewer words on than the windows of the
+base rule, so phrases repeated with small changes between them are found too.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ def repeated_lines(words: Words, hasher: Hasher) -> np.ndarray:
 
 
 def repetition_report(docs: DataFrame, *, window: int = 8, min_words: int = 20, repeat_percent: int = 30,
-                      max_fraction: float = 0.3, max_repeat: int = 256) -> DataFrame:
+                      passage: int = 5, max_fraction: float = 0.3, max_repeat: int = 64) -> DataFrame:
     """Measure repetition in every text and judge it.
 
     Returns ``doc_id``, ``n_words``, ``word_chars`` (code points in words),
@@ -99,8 +100,10 @@ def repetition_report(docs: DataFrame, *, window: int = 8, min_words: int = 20,
     ``window`` words found twice or more), ``base_failed``, ``kept``,
     ``longest_repeat`` (words) and ``repeat_fraction``. A text fails the base
     rule with under ``min_words`` words or over ``repeat_percent`` percent of
-    repeated words; one that passes is kept if its repeated passages cover at
-    most ``max_fraction`` of it and none is longer than ``max_repeat`` words.
+    repeated words; one that passes is kept if its repeated passages of
+    ``passage`` words or more cover at most ``max_fraction`` of it (their share
+    is ``repeat_fraction``) and none is longer than ``max_repeat`` words, about
+    a paragraph.
 
     Null and empty texts have no words and fail. Rows are judged one by one:
     repeated rows get equal results, null ids are kept, other columns are not
@@ -116,15 +119,19 @@ def repetition_report(docs: DataFrame, *, window: int = 8, min_words: int = 20,
             n = len(words.codes)
             counts = np.diff(words.bounds)
             longest = longest_repeats(words.codes, words.bounds)
-            at = np.flatnonzero(longest >= window)
-            repeated = per_text(covered(at, at + longest[at], n), words.bounds)
+
+            def in_repeats(least):
+                at = np.flatnonzero(longest >= least)
+                return per_text(covered(at, at + longest[at], n), words.bounds)
+
+            repeated = in_repeats(window)
             letter = (words.data & 0xC0) != 0x80
             letters = np.concatenate([[0], np.cumsum(letter)])
             chars = per_text(letters[words.ends] - letters[words.starts], words.bounds)
             top = np.zeros(batch.num_rows, np.int64)
             np.maximum.at(top, np.repeat(np.arange(batch.num_rows), counts), longest)
             failed = (counts < min_words) | (100 * repeated > repeat_percent * counts)
-            share = repeated / np.maximum(counts, 1)
+            share = in_repeats(passage) / np.maximum(counts, 1)
             kept = ~failed & (share <= max_fraction) & (top <= max_repeat)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, (

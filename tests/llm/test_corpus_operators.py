@@ -161,6 +161,17 @@ def test_repetition_matches_counted_windows(docs, rows):
     assert not any(r.kept and r.base_failed for r in result)
 
 
+def test_repeated_phrases_and_paragraphs_are_rejected(spark):
+    fresh = map("w{}".format, range(10_000))
+    prose = lambda n: [next(fresh) for _ in range(n)]
+    phrase, paragraph, idiom = prose(7), prose(250), prose(6)
+    texts = [[w for _ in range(50) for w in phrase + prose(1)], paragraph + prose(1500) + paragraph, prose(400), idiom + prose(200) + idiom + prose(90)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    result = repetition.repetition_report(docs).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in result)
+    assert [r.kept for r in result] == [False, False, True, True]
+
+
 def test_sources_reach_their_targets(docs, rows):
     result = source_mix.mix_sources(docs).collect()
     assert Counter((r.doc_id, int(r["size"])) for r in result) == Counter((i, len(split(t))) for i, t, *_ in rows)
