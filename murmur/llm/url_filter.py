@@ -40,26 +40,27 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), LETTERS, LETTERS.lower()), part(2)
 
 
-def merge_branches(branches: list[dict], z: float) -> dict[str, str]:
-    """Name of the branch that each value belongs to; labelled neighbours by blocked share merge unless they differ clearly."""
-    known = sorted((b for b in branches if b["labelled"]), key=lambda b: (b["blocked"] / b["labelled"], b["value"]))
-    groups: list[tuple[list[str], int, int]] = []
-    for b in known:
-        values, n, k = groups[-1] if groups else ([], 0, 0)
+def merge_branches(shares: list[dict], z: float) -> list[dict]:
+    """Name of the branch for each blocked share, in rising order, of a parent's values; neighbours merge unless they differ clearly."""
+    groups: list[tuple[list[dict], int, int]] = []
+    for b in shares:
         if groups:
+            members, n, k = groups[-1]
             both = (k + b["blocked"]) / (n + b["labelled"])
             error = (both * (1 - both) * (1 / n + 1 / b["labelled"])) ** 0.5
-            if abs(k / n - b["blocked"] / b["labelled"]) <= z * error:
-                groups[-1] = (values + [b["value"]], n + b["labelled"], k + b["blocked"])
+            if abs(k / n - b["share"]) <= z * error:
+                groups[-1] = (members + [b], n + b["labelled"], k + b["blocked"])
                 continue
-        groups.append(([b["value"]], b["labelled"], b["blocked"]))
-    names = {b["value"]: b["value"] for b in branches}
-    for values, _, _ in groups:
-        names |= dict.fromkeys(values, "|".join(sorted(values)))
+        groups.append(([b], b["labelled"], b["blocked"]))
+    names = []
+    for members, _, _ in groups:
+        size, ends = sum(b["size"] for b in members), (min(b["first"] for b in members), max(b["last"] for b in members))
+        name = ends[0] if size == 1 else ("|" if size == 2 else "|..|").join(ends)
+        names += [{"share": b["share"], "name": name} for b in members]
     return names
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], *, depth: int = 6, least_share: float = 0.02, least_urls: int = 3,
+def judge_urls(pages: DataFrame, rules: list[Rule], *, depth: int = 6, least_urls: int = 3, least_labelled: int = 5,
                z: float = 2.0, prior: float = 4.0, purity: float = 0.8) -> DataFrame:
     """Allow or block every url.
 
@@ -67,10 +68,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], *, depth: int = 6, least_sha
     longest that fits, or null), ``verdict`` (``allow`` or ``block``),
     ``template`` and ``purity``, the smoothed share of blocked urls among those
     of the template that a rule judged. ``prior`` is the weight, in urls, of the
-    host's own share in it, and ``purity`` the least that blocks.
+    share over all hosts in it, and ``purity`` the least that blocks. With fewer
+    than ``least_labelled`` judged urls a template blocks nothing.
 
-    A value of a path segment stays itself if it has ``least_urls`` urls and
-    ``least_share`` of its parent's; others become ``*``. From segment
+    A value of a path segment stays itself if it has ``least_urls`` urls; others
+    become ``*``. Merged values are named by the first and last of them. From segment
     ``depth`` on the rest of a path counts as one segment. Urls that are null
     or lack ``://`` have empty host and path and share a template. Repeated
     rows stay and count as often as they occur; columns of ``pages`` named like
@@ -90,11 +92,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], *, depth: int = 6, least_sha
 
     paths = rows.select("host", "_judged", "_steps", "template")
     branches = []
-    deepest = paths.agg(F.max(F.size("_steps"))).first()[0] or 0
+    deepest, n_labelled, n_blocked = paths.agg(F.max(F.size("_steps")), labelled, blocked).first()
+    overall = (n_blocked + 0.5) / (n_labelled + 1)
 
-    @F.pandas_udf("array<struct<value:string,name:string>>")
+    @F.pandas_udf("array<struct<share:double,name:string>>")
     def merged(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: [{"value": a, "name": b} for a, b in merge_branches(list(v), z).items()])
+        return values.map(lambda v: merge_branches(list(v), z))
 
     def descend(table: DataFrame, level: int, names: DataFrame) -> DataFrame:
         """Extend templates by the segment at ``level``."""
@@ -105,22 +108,26 @@ def judge_urls(pages: DataFrame, rules: list[Rule], *, depth: int = 6, least_sha
         name = F.when(F.col("_value").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))))
         return joined.withColumn("template", name).drop("_value", "_host", "_template", "_named", "name")
 
-    for level in range(deepest):
+    for level in range(deepest or 0):
         values = paths.filter(F.size("_steps") > level).groupBy("host", "template", F.get("_steps", F.lit(level)).alias("value")).agg(
             F.count(F.lit(1)).alias("n"), labelled.alias("labelled"), blocked.alias("blocked"))
-        parents = values.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        # At most 1 / least_share values of a parent remain, so the lists below are short.
-        common = values.filter(F.col("n") >= least_urls).join(parents, ["host", "template"]).filter(F.col("n") >= least_share * F.col("total"))
-        names = common.groupBy("host", "template").agg(
-            F.sort_array(F.collect_list(F.struct("value", "labelled", "blocked"))).alias("v")).select("host", "template", F.explode(merged("v")).alias("m"))
-        names = cut_lineage(names.select("host", "template", "m.*"))
+        share = F.when(F.col("labelled") > 0, F.col("blocked") / F.col("labelled"))
+        common = cut_lineage(values.filter(F.col("n") >= least_urls).withColumn("share", share))
+        # One entry per blocked share, however many values have it, so the lists below are short.
+        shares = common.filter("labelled > 0").groupBy("host", "template", "share").agg(
+            F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"),
+            F.min("value").alias("first"), F.max("value").alias("last"), F.count(F.lit(1)).alias("size"))
+        merges = shares.groupBy("host", "template").agg(
+            F.sort_array(F.collect_list(F.struct("share", "labelled", "blocked", "first", "last", "size"))).alias("v")).select(
+            "host", "template", F.explode(merged("v")).alias("m")).select("host", "template", "m.*")
+        names = cut_lineage(common.join(merges, ["host", "template", "share"], "left").select(
+            "host", "template", "value", F.coalesce("name", "value").alias("name")))
         branches.append(names)
         paths = descend(paths, level, names)
 
     shares = paths.groupBy("host", "template").agg(labelled.alias("labelled"), blocked.alias("blocked"))
-    hosts = shares.groupBy("host").agg(((F.sum("blocked") + 0.5) / (F.sum("labelled") + 1)).alias("own"))
-    smoothed = ((F.col("blocked") + prior * F.col("own")) / (F.col("labelled") + prior)).alias("purity")
-    shares = cut_lineage(shares.join(hosts, "host").select("host", "template", smoothed, (F.col("labelled") > 0).alias("_known")))
+    smoothed = ((F.col("blocked") + prior * overall) / (F.col("labelled") + prior)).alias("purity")
+    shares = cut_lineage(shares.select("host", "template", smoothed, (F.col("labelled") >= least_labelled).alias("_known")))
 
     for level, names in enumerate(branches):
         rows = descend(rows, level, names)

@@ -239,6 +239,17 @@ def test_urls_follow_rules_then_templates(spark):
     assert got["http://b.org"].verdict == "allow"
 
 
+def test_templates_block_on_enough_labelled_urls_only(spark):
+    rules = [url_filter.parse_rule(x) for x in ("block few.com/de/", "block many.com/s", "allow many.com/t")]
+    urls = ["http://few.com/de/1", "http://few.com/en/1", "http://few.com/en/2"]
+    urls += [f"http://many.com/{kind}{i}/{k}" for i in range(70) for kind in "stu" for k in range(3)]
+    got = {r.url: r for r in url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+    assert len(got) == len(urls) and got["http://few.com/de/1"].verdict == "block"
+    assert got["http://few.com/en/1"].verdict == got["http://few.com/en/2"].verdict == "allow"
+    sections = {kind: {r.template.split("/")[1] for u, r in got.items() if f"many.com/{kind}" in u} for kind in "stu"}
+    assert sections == {"s": {"s0|..|s9"}, "t": {"t0|..|t9"}, "u": {f"u{i}" for i in range(70)}}
+
+
 def test_main_text_of_odd_pages(spark):
     page = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><ul><li><a href='/'>home</a></li><li><a href='/'>news</a></li></ul></nav>"
             "<article><h1>A &amp; B</h1><p>First  line of\n<b>text.<br><p>Second &lt;one&gt;, longer than the first.</article><footer>Imprint, all rights.</footer>")
