@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import (html_text, language, near_copies, packing, personal_data, repetition, source_mix,
+from murmur.llm import (conversation_trie, html_text, language, near_copies, packing, personal_data, repetition, source_mix,
                         substring_dedup, url_filter, version_sketch)
-from murmur.runtime import read_table
+from murmur.runtime import cut_lineage, read_table
 
 URL_RULES = ("allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/")
 
@@ -77,3 +77,19 @@ def mix_to_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of the sources takes from every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return source_mix.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def trie_of_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the prefix trie of conversations, each with a digest of the ids that end there.
+
+    The digest needs all ids of equal conversations in one place, 8 bytes each.
+    """
+    encoded = cut_lineage(conversation_trie.encode_conversations(turns, conversations))
+    nodes = conversation_trie.prefix_trie(encoded)
+    listed = lambda ids: F.sha2(F.array_join(F.transform(F.sort_array(ids), lambda i: i.cast("string")), ","), 256)
+    ends = encoded.groupBy("keys").agg(F.min("conv_id").alias("end_id"), listed(F.collect_list("conv_id")).alias("ends_sha256")).drop("keys")
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256")
+    ended = nodes.filter("end_id is not null").join(ends, "end_id", "left")
+    passed = nodes.filter("end_id is null").withColumn("ends_sha256", F.lit(None).cast("string"))
+    return ended.unionByName(passed).select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                                            F.col("saved_chars").alias("saved_tokens"), digest)
