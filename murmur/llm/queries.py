@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import (conversation_trie, html_text, language, near_copies, packing, personal_data, repetition, source_mix,
+from murmur.llm import (conversation_trie, html_text, language, near_copies, packing, personal_data, repetition, secret_scan, source_mix, spans,
                         substring_dedup, url_filter, version_sketch)
 from murmur.runtime import cut_lineage, read_table
 
@@ -93,3 +93,12 @@ def trie_of_conversations(turns: DataFrame, conversations: DataFrame) -> DataFra
     passed = nodes.filter("end_id is null").withColumn("ends_sha256", F.lit(None).cast("string"))
     return ended.unionByName(passed).select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
                                             F.col("saved_chars").alias("saved_tokens"), digest)
+
+
+def find_secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, counted by kind and listed."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    names = [rule.kind for rule in secret_scan.RULES]
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{names[kind]}")
+    return found.select("doc_id", *map(count, range(secret_scan.BASE)), F.sha2(F.encode(spans.listed(F.col("base"), names), "UTF-8"), 256).alias("base_sha256"),
+                        spans.listed(F.col("spans"), names).alias("spans"))
