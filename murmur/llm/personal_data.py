@@ -19,41 +19,27 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmur.llm.spans import located, named
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 OUTPUT = ("base", "spans")
 # \G and the lookbehind keep the search linear; possessive quantifiers where nothing can be given back.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+CARD = r"[0-9](?=(?:[\x20-]?[0-9]){13})(?:[\x20-]?[0-9])++"  # a shorter run holds no card
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
-#: Tokens that may be secrets: 12 characters or more with a letter and a digit.
-TOKEN = r"(?<![A-Za-z0-9_+/@.-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{12,}+(?![@.][A-Za-z0-9])"
-CREDENTIAL_WORDS = r"(?i)(api|auth|bearer|credential|key|login|passw|pin|pwd|secret|signature|token)"
+#: Tokens that may be secrets: signed web tokens, identity numbers, values of 8 characters or more set after a
+#: credential word, and other tokens of 12 or more. The last two have a letter and a digit.
+TOKEN = (r"(?<![A-Za-z0-9_+/@.-])(?:eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"
+         r"|[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+         r"|(?<=(?i:passwor|passw|pw|secre|toke|ke|pi)[dtny][\"']?\x20?[:=]\x20?[\"']?)(?=[^0-9\s]{0,64}[0-9])(?=[^A-Za-z\s]{0,64}[A-Za-z])[^\s\"'<>,;]{8,64}"
+         r"|(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{12,}+(?![@.][A-Za-z0-9]))")
+CREDENTIAL_WORDS = r"(?i)(api|auth|bearer|credential|key|login|passw|pin|pwd|secret|signature|token|ssn|social.security|identity.n)"
 BEFORE = 24  # characters in which a credential word is looked for
 
 
-def located(text: Column, pattern: str, possible: Column) -> Column:
-    """Matches as structs ``start``, ``end`` (code points, end exclusive) and ``found``.
-
-    Splitting by the pattern gives what lies between the matches, so running
-    lengths give their places.
-    """
-    place = "struct<start:int,end:int,found:string>"
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)),
-                      lambda m, gap: F.struct(F.length(gap).alias("gap"), m.alias("found")))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{place}>").alias("out"))
-
-    def step(done, x):
-        start = done["at"] + x["gap"]
-        end = start + F.length(x["found"])
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(F.struct(start.alias("start"), end.alias("end"), x["found"].alias("found")))).alias("out"))
-
-    return F.when(possible, F.aggregate(gaps, empty, step, lambda done: done["out"])).otherwise(F.array().cast(f"array<{place}>"))
-
-
 def luhn(digits: Column) -> Column:
     """True if the check sum of a digit string divides by ten."""
     def value(i):
@@ -68,30 +54,23 @@ def digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
 
 
-def named(spans: Column, kind: int) -> Column:
-    return F.transform(spans, lambda x: F.struct(x["start"], F.lit(kind).alias("kind"), x["end"]))
-
-
 def base_spans(docs: DataFrame) -> DataFrame:
     """Add ``base``: spans of the fixed patterns as structs ``start``, ``kind`` (place in KINDS), ``end``, sorted."""
     text = F.coalesce(F.col("text"), F.lit(""))
     digit = F.col("_digit")
     docs = docs.withColumn("_digit", text.rlike("[0-9]"))
-    docs = docs.withColumns({
-        "_email": located(text, EMAIL, F.contains(text, F.lit("@"))),
-        "_ip": located(text, IP, digit & text.rlike(r"[0-9]\.[0-9]")),
-        "_card": located(text, CARD, digit),
-        "_phone": located(text, PHONE, digit & F.contains(text, F.lit("+"))),
-    })
+    docs = docs.withColumn("_found", located(text, [
+        (EMAIL, F.contains(text, F.lit("@"))), (IP, digit & text.rlike(r"[0-9]\.[0-9]")), (CARD, digit), (PHONE, digit & F.contains(text, F.lit("+")))]))
     size = lambda x: F.length(digits(x["found"]))
-    valid = {
-        "_email": F.col("_email"),
-        "_ip": F.filter("_ip", lambda x: x["found"].rlike(IP_PARTS)),
-        "_card": F.filter("_card", lambda x: F.when(size(x).between(14, 19), luhn(digits(x["found"]))).otherwise(False)),
-        "_phone": F.filter("_phone", lambda x: size(x).between(10, 15)),
-    }
-    marked = [named(spans, kind) for kind, spans in enumerate(valid.values())]
-    return docs.withColumn("base", F.sort_array(F.concat(*marked))).drop("_digit", *valid)
+    email, ip, card, phone = (F.get("_found", F.lit(kind)) for kind in range(4))
+    valid = [
+        email,
+        F.filter(ip, lambda x: x["found"].rlike(IP_PARTS)),
+        F.filter(card, lambda x: F.when(size(x).between(14, 19), luhn(digits(x["found"]))).otherwise(False)),
+        F.filter(phone, lambda x: size(x).between(10, 15)),
+    ]
+    marked = [named(spans, kind) for kind, spans in enumerate(valid)]
+    return docs.withColumn("base", F.sort_array(F.concat(*marked))).drop("_digit", "_found")
 
 
 def candidates(text: Column) -> Column:
@@ -104,7 +83,7 @@ def candidates(text: Column) -> Column:
         flag = lambda c: c.cast("int")
         return F.struct(
             start, x["end"],
-            flag(found.rlike(r"^([0-9a-f]{16,}|[0-9A-F]{16,}|[A-Z]{4}[0-9A-Z]{16})$")).alias("v0"),
+            flag(found.rlike(r"^([0-9a-f]{16,}|[0-9A-F]{16,}|[A-Z]{4}[0-9A-Z]{16}|eyJ.*\..*|[0-9]{3}-[0-9]{2}-[0-9]{4})$")).alias("v0"),
             flag(before.rlike(CREDENTIAL_WORDS)).alias("v1"),
             flag(before.rlike(r"[=:\"'][\x20]?$")).alias("v2"),
             flag(found.rlike(r"([0-9][A-Za-z]+){3}")).alias("v3"),
@@ -114,7 +93,7 @@ def candidates(text: Column) -> Column:
             flag(F.length(digits(found)) * 4 >= F.length(found)).alias("f3"),
         )
 
-    return F.transform(located(text, TOKEN, text.rlike("[0-9]")), judged)
+    return F.transform(F.get(located(text, [(TOKEN, text.rlike("[0-9]"))]), F.lit(0)), judged)
 
 
 VOTES, FEATURES = ("v0", "v1", "v2", "v3"), ("v0", "v1", "v2", "v3", "f0", "f1", "f2", "f3")
@@ -175,7 +154,8 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.5) -> DataFrame:
 
     Null and empty texts have no spans. Rows are judged one by one, so repeated
     rows get equal results; columns of ``docs`` named like a result column are
-    replaced. Without any candidate nothing is learned and ``spans`` is ``base``.
+    replaced. Without any candidate nothing is learned and ``spans`` is ``base``;
+    an empty table gives an empty one.
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() in OUTPUT])
     counted = docs.select(F.explode(candidates(F.col("text"))).alias("c")).groupBy(*[F.col("c")[f].alias(f) for f in FEATURES]).count().collect()
@@ -196,24 +176,3 @@ def find_personal_data(docs: DataFrame, *, threshold: float = 0.5) -> DataFrame:
     apart = lambda x: ~F.exists("base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
     added = named(F.filter(F.filter(F.col("_tokens"), secret), apart), KINDS.index("secret"))
     return found.withColumn("_tokens", candidates(F.col("text"))).withColumn("spans", F.sort_array(F.concat("base", added))).drop("_tokens")
-
-
-def listed(spans: Column) -> Column:
-    """Spans as text: kind:start:end, joined by commas."""
-    kind = lambda x: F.element_at(F.array(*map(F.lit, KINDS)), x["kind"] + 1)
-    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", kind(x), x["start"], x["end"])), ",")
-
-
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; of overlapping spans the first names the gap."""
-    kind = lambda x: F.element_at(F.array(*map(F.lit, KINDS)), x["kind"] + 1)
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-
-    def step(done, x):
-        between = F.substring(text, done["at"] + 1, x["start"] - done["at"])
-        parts = F.when(x["start"] >= done["at"], F.concat(done["out"], F.array(between, F.concat(F.lit("["), kind(x), F.lit("]"))))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), parts.alias("out"))
-
-    whole = F.aggregate(spans, begin, step, lambda done: F.concat(
-        F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)

@@ -42,8 +42,8 @@ def find_private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     kinds = F.transform("base", lambda x: x["kind"])
     count = lambda kind: (F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{personal_data.KINDS[kind]}")
-    return found.select("doc_id", *map(count, range(4)), F.sha2(F.encode(personal_data.listed(F.col("base")), "UTF-8"), 256).alias("base_sha256"),
-                        personal_data.listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, range(4)), F.sha2(F.encode(spans.listed(F.col("base"), personal_data.KINDS), "UTF-8"), 256).alias("base_sha256"),
+                        spans.listed(F.col("spans"), personal_data.KINDS).alias("spans"))
 
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,14 +7,16 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from murmur.llm import (html_text, language, near_copies, packing, personal_data, repetition, source_mix,
+from murmur.llm import (html_text, language, near_copies, packing, personal_data, repetition, source_mix, spans,
                         substring_dedup, url_filter, version_sketch)
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -212,10 +214,29 @@ def test_secrets_are_learned_and_hidden(spark):
     code = lambda: "".join(rng.choices("0123456789abcdef", k=30)) + "a1"
     texts = [f'say password={code()} now' for _ in range(30)] + [f"plain chapter{i}number words" for i in range(30)] + ["mail me@mail.example.com now"]
     found = personal_data.find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
-    hidden = [r[0] for r in found.orderBy("doc_id").select(personal_data.redacted(found["text"], found["spans"])).collect()]
+    hidden = [r[0] for r in found.orderBy("doc_id").select(spans.redacted(found["text"], found["spans"], personal_data.KINDS)).collect()]
     assert set(hidden[:30]) == {"say password=[secret] now"} and hidden[30:60] == texts[30:60] and hidden[60] == "mail [email] now"
 
 
+def test_tokens_with_punctuation_and_identity_numbers_are_secrets(spark):
+    rng = random.Random(8)
+    part = lambda n: "".join(rng.choices("abcdefghijkXYZ0123456789", k=n))
+    kinds = [lambda: f"password: {part(5)}&4q{part(3)}!", lambda: f"token=eyJ{part(20)}.{part(30)}.{part(25)}", lambda: f"ssn: {rng.randint(100, 999)}-45-{rng.randint(1000, 9999)}",
+             lambda: f"secret={part(30)}a1"]
+    plain = ["see chapter 12-34 of part2 in year2024edition", "password: required", "call at 10:30 or 2024-05-06T10", "room a-12, building 7b"]
+    texts = [make() for _ in range(25) for make in kinds] + plain * 25
+    found = personal_data.find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    by_text = {r.text: len(r.spans) for r in found}
+    assert [by_text[t] for t in texts[:100]] == [1] * 100 and [by_text[t] for t in plain] == [0] * 4
+
+
+def test_a_text_of_many_numbers_takes_seconds(spark):
+    text = " x ".join(map(str, range(200_000)))
+    start = time.time()
+    assert personal_data.find_personal_data(spark.createDataFrame([(text,)], "text string")).select(F.size("base")).first()[0] == 0
+    assert time.time() - start < 60
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(9)
     sounds = {"aa": ["ka", "to", "mi"], "bb": ["sch", "er", "un"], "cc": ["é", "oux", "ai"]}
