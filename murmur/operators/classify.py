@@ -68,7 +68,8 @@ def make_classifier(family: str, params: dict, n_train: int, seed: int = 42):
         p.pop("intercept_scaling", None)
         C = float(p.pop("C", 1.0))
         est = LinearSVC(regParam=1.0 / (C * max(n_train, 1)), tol=float(p.pop("tol", 1e-4)),
-                        maxIter=int(p.pop("max_iter", 1000)), fitIntercept=bool(p.pop("fit_intercept", True)))
+                        maxIter=int(p.pop("max_iter", 1000)), fitIntercept=bool(p.pop("fit_intercept", True)),
+                        standardization=False)
         post = ("none", None)
     elif family == "MultinomialNB":
         est = NaiveBayes(modelType="multinomial", smoothing=float(p.pop("alpha", 1.0)))

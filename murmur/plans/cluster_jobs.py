@@ -101,7 +101,7 @@ def attach_cluster_labels(spark, tables_dir):
     labels = cluster_common_terms(spark, tables_dir).select(F.col("cluster").alias("_c"), F.col("terms").alias("cluster_terms"))
     msgs = table(spark, tables_dir, "message_index")
     return msgs.join(labels, msgs["username"] == labels["_c"], "left").select(
-        "doc_id", F.col("username").alias("cluster"), "cluster_terms")
+        "doc_id", F.col("username").alias("cluster"), F.when(F.col("mex").isNotNull(), F.col("cluster_terms")).alias("cluster_terms"))
 
 
 def _topic_docs(spark, tables_dir):

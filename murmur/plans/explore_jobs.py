@@ -91,13 +91,13 @@ def shuffle_rows(spark, tables_dir, seed=42):
 
 
 def balanced_sample(spark, tables_dir, n_obs=None, column="sentiment", value=4, seed=42):
-    """Balanced sample; by default the largest even size both sides allow."""
+    """Balanced sample; by default the whole smaller side and as many others."""
     df = _corpus(spark, tables_dir, row_key=True)
     if n_obs is None:
         eligible = df.filter(F.col(column).isNotNull())
         hit = F.col(column) == value
         r = eligible.agg(F.count_if(hit).alias("a"), F.count_if(~hit).alias("b")).first()
-        n_obs = 2 * min(50_000 // 2, r["a"], r["b"])
+        n_obs = 2 * min(r["a"], r["b"])
     return sampling.balanced_sample(df, n_obs, column, value, seed).select("ids", "sentiment", "text")
 
 

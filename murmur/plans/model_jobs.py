@@ -23,10 +23,10 @@ from murmur.sources.corpus import validate_corpus
 def split_corpus(spark, tables_dir, test_size=0.05, seed=42):
     """Corpus rows of classes 0/4 with text, label 0/1 and the seeded split.
 
-    The split hashes the raw corpus row (plus its file position), exactly as
-    the stand-alone split job does.
+    The split hashes the content of the corpus row, exactly as the stand-alone
+    split job does, so both test on the same rows however the table is stored.
     """
-    raw = table(spark, tables_dir, "sentiment_corpus", row_key=True)
+    raw = table(spark, tables_dir, "sentiment_corpus")
     split = _split(raw, test_size, seed)
     return split.filter(F.col("sentiment").isin(0, 4) & F.col("text").isNotNull()).withColumn(
         "label", F.when(F.col("sentiment") == 4, 1).otherwise(0).cast("int"))
@@ -237,7 +237,7 @@ def tfidf_weights(spark, tables_dir, max_features=100, ngram_range=(1, 2)):
 
 
 def hashed_tfidf(spark, tables_dir, num_features=1 << 18, seed=42):
-    corpus = table(spark, tables_dir, "sentiment_corpus", row_key=True)
+    corpus = table(spark, tables_dir, "sentiment_corpus")
     train = _split(corpus, 0.05, seed).filter(F.col("split") == "train").select(
         tx.tokenize_whitespace("text", lower=True).alias("tokens"))
     msgs = table(spark, tables_dir, "message_index").select("doc_id", tx.tokenize_whitespace("mex", lower=True).alias("tokens"))

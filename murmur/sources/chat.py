@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # is removed. USER has no '!', '@', space or ':'; ANY and CHANNEL have no
 # space; TEXT is everything that follows, possibly empty.
 CHAT_LINE = r"(?s)^:([^!@ :]+)!([^ ]*) PRIVMSG #([^ ]+) :(.*)\z"
+# A decimal number, also with an exponent; casts alone would take '1.5d' and '0x1p3' too.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TRAILING_LINE_END = r"(?:\r\n|\n|\r)\z"
 
 
@@ -70,7 +72,8 @@ def encode_envelopes(events: DataFrame, source: str = "chat") -> DataFrame:
 
     Input columns: seq, channel, ts, username, message, engagement. The
     event carries engagement as a decimal string and time as fractional
-    epoch milliseconds, as the chat collector writes them.
+    epoch milliseconds, as the chat collector writes them. The envelope also
+    has the line's number, so a text said twice is not taken for a redelivery.
     """
     event = F.to_json(
         F.struct(
@@ -81,7 +84,7 @@ def encode_envelopes(events: DataFrame, source: str = "chat") -> DataFrame:
             F.lit(source).alias("source"),
         )
     )
-    value = F.to_json(F.struct(event.alias("message"), F.lit("1").alias("@version")))
+    value = F.to_json(F.struct(event.alias("message"), F.lit("1").alias("@version"), F.col("seq").alias("line")))
     return events.select("seq", F.col("channel").alias("key"), value.alias("value"))
 
 
@@ -111,8 +114,8 @@ def decode_records(records: DataFrame) -> DataFrame:
         .cast("bigint")
     )
     eng_text = F.try_variant_get(event, "$.engagement", "string")
-    eng = F.trim(eng_text).try_cast("double")
-    eng = F.when(eng.isNotNull() & ~F.isnan(eng) & (F.abs(eng) != F.lit(float("inf"))), eng)
+    eng = F.when(F.trim(eng_text).rlike(DECIMAL), F.trim(eng_text).try_cast("double"))
+    eng = F.when(F.abs(eng) != F.lit(float("inf")), eng)
     reason = (
         F.when(F.col("value").isNull(), "null value")
         .when(env.isNull(), "value is not JSON")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from murmur.operators import metrics
 from murmur.sources import chat
-from murmur.streaming import engagement, feed
+from murmur.streaming import engagement, feed, recovery
 
 
 def _lines(spark, n=40):
@@ -43,3 +43,70 @@ def test_dashboard_counts_every_message(spark, tables):
 
     stored = spark.read.parquet(f"{tables}/message_index.parquet").filter("timestamp is not null").count()
     assert stream_jobs.live_dashboard(spark, tables).groupBy().sum("n_messages").first()[0] == stored
+
+
+def _envelopes(spark, n=240):
+    # Bus records made up for the test; every sixth is a redelivery of an earlier one.
+    event = '{"message": "{\\"username\\": \\"u\\", \\"message\\": \\"m%d\\", \\"engagement\\": \\"1.5\\", \\"timestamp\\": %d}"}'
+    numbers = [i // 2 if i % 6 == 5 else i for i in range(n)]
+    return spark.createDataFrame([(i, ["a", "b", None][k % 3], event % (k, 1000 * k) if k % 20 else "{") for i, k in enumerate(numbers)],
+                                 "offset long, key string, value string")
+
+
+def _check(spark, envelopes, job):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed.replay(envelopes, f"{root}/feed", "offset", 6)
+    source = lambda: feed.read_feed(spark, f"{root}/feed", feed.feed_schema(envelopes))
+    return {r.channel: tuple(r)[1:] for r in recovery.restart_check(spark, source, 6, root, job).collect()}
+
+
+def test_a_sound_job_loses_and_repeats_nothing(spark):
+    envelopes = _envelopes(spark)
+    want = {r.channel: r["count"] for r in chat.decode_envelopes(envelopes).groupBy("channel").count().collect()}
+    assert _check(spark, envelopes, recovery.append_messages) == {c: (n, n, 0, 0) for c, n in want.items()}
+
+
+def test_faulty_jobs_show_missing_and_extra_rows(spark):
+    starts = []
+
+    def forgetful(source, sink, checkpoint):
+        """Starts anew each time, and after a restart leaves out channel b."""
+        starts.append(checkpoint)
+        kept = source if len(starts) < 3 else source.filter("key is null or key <> 'b'")
+        return recovery.decoded_messages(kept).writeStream.foreachBatch(
+            lambda batch, i: batch.write.mode("append").parquet(sink)).option("checkpointLocation", f"{checkpoint}{len(starts)}")
+
+    got = _check(spark, _envelopes(spark), forgetful)
+    assert got["a"][3] > 0 and got["a"][2] == 0 and got[None][3] > 0
+    assert got["b"][2] > 0 and got["b"][3] == 0
+
+
+def test_engagement_must_be_a_decimal_number(spark):
+    texts = {"1.5": 1.5, "1e-3": 0.001, " 2 ": 2.0, "1.5d": None, "1f": None, "0x1p3": None, "nan": None, "inf": None, "": None, "1e999": None}
+    value = '{"message": "{\\"engagement\\": \\"%s\\", \\"timestamp\\": 1}"}'
+    rows = spark.createDataFrame([(i, "a", value % t) for i, t in enumerate(texts)], "offset long, key string, value string")
+    assert [r.engagement for r in chat.decode_envelopes(rows).orderBy("seq").collect()] == list(texts.values())
+
+
+def test_live_job_goes_on_after_a_stop(spark, tables):
+    from pyspark.ml import PipelineModel
+
+    from murmur.operators import classify
+    from murmur.streaming import monitor
+
+    lines = _lines(spark, 200)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = lambda: feed.read_feed(spark, f"{root}/feed", feed.feed_schema(lines)).drop("_heartbeat")
+    scored = classify.predict
+    classify.predict = lambda model, rows: rows.withColumn("probability", F.length("text") / 100)  # stands in for a trained model
+    try:
+        for part, rows in enumerate(("seq < 90", "seq >= 90")):
+            feed.replay(lines.filter(rows), f"{root}/feed/{part}", "seq", 2)
+            panels = monitor.run(spark, source, PipelineModel([]), F.lower, F.lower, f"{root}/job")
+    finally:
+        classify.predict = scored
+    events = metrics.engagement_rate(chat.parse_chat_lines(lines)).withColumn("minute", F.date_trunc("minute", "ts"))
+    want = {(r.channel, r.minute): (r.n, round(r.e, 9)) for r in events.groupBy("channel", "minute").agg(F.count("seq").alias("n"), F.avg("engagement").alias("e")).collect()}
+    assert {(r.channel, r.window_start): (r.n_messages, round(r.avg_engagement, 9)) for r in panels.collect()} == want
+    assert spark.read.parquet(f"{root}/job/quarantine").count() == 20
+    assert spark.read.parquet(f"{root}/job/snapshots").count() > 0
