@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from murmur.llm import language, near_copies, packing, personal_data, source_mix, spans
 from murmur.runtime import cut_lineage
 
-SURE = 0.5
+SURE = 0.4  # a single unclear word stays below, prose with foreign passages does not
 
 
 def beside(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], results: Iterable[str]) -> tuple[DataFrame, list[Column]]:
