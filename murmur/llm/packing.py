@@ -2,17 +2,17 @@
 
 Documents of one length are interchangeable, so the packing is planned on the
 number of pieces of each length: a table bounded by the sequence length, not
-by the corpus. Bin completion takes the longest piece left, enumerates
-fillings of the room beside it from large pieces to small, prunes by waste and
-repeats the best filling while its pieces last. Every piece then finds its
-place from its length and its rank among the pieces of that length.
+by the corpus. Bin completion branches over the undominated fillings around the
+longest piece left, bounded by waste, and starts from the best-fit plan. Every
+piece then finds its place from its length and its rank among the pieces of
+that length.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from unicodedata import normalize
 
@@ -27,6 +27,9 @@ from murmur.runtime import cut_lineage
 
 CACHED_WORDS = 200_000
 PUNCTUATION = b".,;:!?%&*$#|"
+SHORTLIST = 500  # fillings looked at around one piece
+
+Filling = tuple[tuple[int, int], ...]  # lengths, each with its number of pieces
 
 
 def load_tokenizer(path: str):
@@ -98,50 +101,165 @@ class WordTokens(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
-def complete(room: int, sizes: list[int], counts: dict[int, int], effort: int) -> list[int]:
-    """The filling of ``room`` that wastes least; the best fit comes first and stands until beaten."""
-    best, waste, tries = [], room, 0
-
-    def fill(room: int, below: int, chosen: list[int]) -> None:
-        nonlocal best, waste, tries
-        if room < waste:
-            best, waste = list(chosen), room
-        at = bisect_right(sizes, room, 0, below) - 1
-        # items from here on can only lower the waste while they still fit
-        while at >= 0 and waste and tries < effort:
-            size = sizes[at]
-            for times in range(min(counts[size], room // size), 0, -1):
-                tries += 1
-                fill(room - times * size, at, chosen + [size] * times)
-                if not waste or tries >= effort:
+def sequences_needed(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no packing of the pieces can beat.
+
+    For every k up to half the capacity: pieces longer than capacity - k are
+    alone, other long ones have a sequence each, and pieces from k on must fit
+    beside those or open more.
+    """
+    number = np.zeros(capacity + 1, np.int64)
+    number[list(counts)] = list(counts.values())
+    upto, tokens = np.cumsum(number), np.cumsum(number * np.arange(capacity + 1))
+    half = capacity // 2
+    k = np.arange(half + 1)
+    alone, long = upto[-1] - upto[capacity - k], upto[capacity - k] - upto[half]
+    below = np.where(k > 0, tokens[k - 1], 0)
+    spill = tokens[capacity - k] - below - long * capacity
+    return int((alone + long + np.maximum(0, -(-spill // capacity))).max())
+
+
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
+    """Best-fit decreasing: every piece, longest first, goes where it leaves the least room.
+
+    Sequences filled alike are one group, so all pieces of a length are placed in a few steps.
+    """
+    groups: dict[int, list[tuple[Filling, int]]] = {capacity: [((), sum(counts.values()))]}
+    rooms = [capacity]
+
+    def add(room: int, filling: Filling, times: int) -> None:
+        if room not in groups:
+            groups[room] = []
+            insort(rooms, room)
+        groups[room].append((filling, times))
+
+    for size in sorted(counts, reverse=True):
+        left = counts[size]
+        while left:
+            room = rooms[bisect_left(rooms, size)]
+            filling, found = groups[room].pop()
+            if not groups[room]:
+                del groups[room]
+                rooms.remove(room)
+            copies = min(room // size, left)
+            times = min(found, left // copies)
+            add(room - copies * size, (*filling, (size, copies)), times)
+            if found > times:
+                add(room, filling, found - times)
+            left -= copies * times
+    return [(filling, times) for group in groups.values() for filling, times in group if filling]
+
+
+def tightest_fit(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
+    """Complete the longest piece left with the least waste found, as often as the pieces last, until none is left."""
+    plan = []
+    while counts:
+        sizes, top = sorted(counts), max(counts)
+        free = counts | {top: counts[top] - 1}
+        waste, filling, tries = capacity - top + 1, (), 0
+
+        def fill(room: int, below: int, chosen: Filling) -> None:
+            nonlocal waste, filling, tries
+            tries += 1
+            if room < waste:
+                waste, filling = room, chosen
+            for at in range(bisect_right(sizes, room, 0, below) - 1, -1, -1):
+                for copies in range(min(free[sizes[at]], room // sizes[at]), 0, -1):
+                    if not waste or tries >= 4 * SHORTLIST:
+                        return
+                    fill(room - copies * sizes[at], at, (*chosen, (sizes[at], copies)))
+
+        fill(capacity - top, len(sizes), ())
+        need = Counter({top: 1})
+        need.update(dict(filling))
+        times = min(counts[size] // copies for size, copies in need.items())
+        plan.append((tuple(need.items()), times))
+        counts = {size: left for size, n in counts.items() if (left := n - need[size] * times)}
+    return plan
+
+
+def dominated(filling: Filling, room: int, others: int) -> bool:
+    """Whether one piece left out could replace some pieces of the filling and use its room no worse.
+
+    Whatever the replaced pieces are needed for, they fit where that piece would
+    have gone. ``others`` and the sums below are sets of lengths, one bit each.
+    """
+    sums = several = 0
+    for size, copies in filling:
+        for _ in range(copies):
+            several |= sums << size
+            sums |= sums << size | 1 << size
+    longer, width = (sums | 1) << 1, 1  # by 1 to ``room`` tokens
+    while width < room:
+        step = min(width, room - width)
+        longer |= longer << step
+        width += step
+    return bool(others & (several | (longer if room else 0)))
+
+
+def fillings(counts: dict[int, int], capacity: int, slack: int, effort: int) -> list[Filling]:
+    """Undominated fillings around the longest piece that waste at most ``slack``, the least waste first."""
+    sizes = sorted(counts)
+    top = sizes[-1]
+    free = counts | {top: counts[top] - 1}
+    others = sum(1 << size for size in sizes if free[size])
+    found, tries = [], 0
+
+    def fill(room: int, below: int, chosen: Filling) -> None:
+        nonlocal tries
+        tries += 1
+        used_up = sum(1 << size for size, copies in chosen if copies == free[size])
+        if room <= slack and not dominated(chosen, room, others & ~used_up):
+            found.append((room, chosen))
+        for at in range(bisect_right(sizes, room, 0, below) - 1, -1, -1):
+            for copies in range(min(free[sizes[at]], room // sizes[at]), 0, -1):
+                if tries >= effort:
                     return
-            at -= 1
+                fill(room - copies * sizes[at], at, (*chosen, (sizes[at], copies)))
 
-    fill(room, len(sizes), [])
-    return best
+    fill(capacity - top, len(sizes), ())
+    return [tuple((Counter({top: 1}) + Counter(dict(chosen))).items()) for _, chosen in sorted(found, key=lambda x: x[0])]
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, effort: int = 2000) -> list[tuple[list[int], int]]:
-    """Fillings and how often each is used, for pieces given as {length: number}."""
+def plan_sequences(counts: dict[int, int], capacity: int, effort: int = 100) -> list[tuple[Filling, int]]:
+    """Fillings and how often each is used, for pieces given as {length: number}.
+
+    Branch and bound: the first plan is best-fit decreasing or the tightest
+    fillings one after another, whichever needs fewer sequences. Each branch
+    then fixes a filling around the longest piece left, once or as often as its
+    pieces last, and packs the rest by best fit. Branches whose waste rules out
+    a shorter plan are cut. The search ends when the plan is proven shortest or
+    after ``effort`` branches; it never returns more sequences than the first plan.
+    """
     counts = {size: n for size, n in counts.items() if n}
-    sizes, plan = sorted(counts), []
-    while sizes:
-        top = sizes[-1]
-        counts[top] -= 1
-        filling = [top, *complete(capacity - top, sizes, counts, effort)]
-        counts[top] += 1
-        need = Counter(filling)
-        times = min(counts[size] // n for size, n in need.items())
-        plan.append((filling, times))
-        for size, n in need.items():
-            counts[size] -= n * times
-            if not counts[size]:
-                sizes.remove(size)
-    return plan
+    number = lambda plan: sum(times for _, times in plan)
+    best, needed = best_fit(counts, capacity), sequences_needed(counts, capacity)
+    if number(best) > needed:
+        best = min(best, tightest_fit(counts, capacity), key=number)
+    fewest = number(best)
+    branches = [(counts, (), 0, (), 0)]
+    while branches and fewest > needed and effort > 0:
+        effort -= 1
+        before, chosen, used, filling, times = branches.pop()
+        taken = dict(filling)
+        rest = {size: n - taken.get(size, 0) * times for size, n in before.items()}
+        rest = {size: n for size, n in rest.items() if n}
+        used += times
+        if not rest or used + sequences_needed(rest, capacity) >= fewest:
+            continue
+        chosen = (*chosen, (filling, times)) if times else chosen
+        tail = best_fit(rest, capacity)
+        if used + number(tail) < fewest:
+            best, fewest = [*chosen, *tail], used + number(tail)
+        slack = (fewest - 1 - used) * capacity - sum(size * n for size, n in rest.items())
+        for filling in reversed(fillings(rest, capacity, slack, SHORTLIST)):
+            most = min(rest[size] // copies for size, copies in filling)
+            branches += [(rest, chosen, used, filling, times) for times in sorted({1, most})]
+    return best
 
 
 def pack_documents(docs: DataFrame, *, tokenizer_file: str | None = None, length: int = 2048, end_token: int = 0,
-                   effort: int = 2000) -> DataFrame:
+                   effort: int = 100) -> DataFrame:
     """Tokenise every document, end it with ``end_token`` and place it in a sequence.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (token
@@ -184,7 +302,7 @@ def pack_documents(docs: DataFrame, *, tokenizer_file: str | None = None, length
     used, sequences, places = Counter(), 0, []
     for filling, times in plan_sequences(counts, length, effort):
         offset = 0
-        for size, copies in sorted(Counter(filling).items(), reverse=True):
+        for size, copies in filling:
             places.append((size << 44 | used[size], copies, sequences, offset))
             used[size] += copies * times
             offset += size * copies

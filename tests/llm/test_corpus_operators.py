@@ -149,6 +149,46 @@ def test_bin_completion_finds_perfect_fillings():
     assert sum(times for _, times in packing.plan_sequences(counts, 100)) <= 202
 
 
+def test_packing_plans_are_the_shortest_on_small_inputs():
+    def shortest(lengths, capacity):
+        """Tries every place for every piece."""
+        best = len(lengths)
+
+        def place(at, rooms):
+            nonlocal best
+            if len(rooms) >= best:
+                return
+            if at == len(lengths):
+                best = len(rooms)
+                return
+            for i in {room: i for i, room in enumerate(rooms) if room >= lengths[at]}.values():
+                place(at + 1, [*rooms[:i], rooms[i] - lengths[at], *rooms[i + 1:]])
+            place(at + 1, [*rooms, capacity - lengths[at]])
+
+        place(0, [])
+        return best
+
+    rng, improved = random.Random(3), 0
+    for _ in range(300):
+        capacity = rng.choice([20, 50, 100])
+        lengths = sorted((rng.randint(capacity // 10, capacity * 2 // 3) for _ in range(rng.randint(0, 9))), reverse=True)
+        counts = Counter(lengths)
+        plan, want = packing.plan_sequences(counts, capacity), shortest(lengths, capacity)
+        placed = Counter()
+        for filling, times in plan:
+            assert sum(size * copies for size, copies in filling) <= capacity
+            placed.update({size: copies * times for size, copies in filling})
+        assert placed == counts and sum(times for _, times in plan) == want
+        assert packing.sequences_needed(counts, capacity) <= want
+        improved += sum(times for _, times in packing.best_fit(counts, capacity)) > want
+    assert improved
+
+
+def test_packing_repeats_good_fillings():
+    plan = packing.plan_sequences({1360: 300, 850: 1200, 510: 300, 340: 600}, 2048)
+    assert sum(times for _, times in plan) == 900
+
+
 def test_repetition_matches_counted_windows(docs, rows):
     expected = Counter()
     for doc_id, text, *_ in rows:
