@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmur.operators.sequence import total_before
+from murmur.runtime import cut_lineage
+
 # ':' USER '!' ANY ' PRIVMSG #' CHANNEL ' :' TEXT, after one trailing line end
 # is removed. USER has no '!', '@', space or ':'; ANY and CHANNEL have no
 # space; TEXT is everything that follows, possibly empty.
@@ -169,3 +172,28 @@ def envelope_rejects(envelopes: DataFrame) -> DataFrame:
         .filter(F.col("reason").isNotNull())
         .select("offset", "key", "value", "reason")
     )
+
+
+def bus_health(envelopes: DataFrame) -> DataFrame:
+    """Broken, redelivered and late bus records per channel and hour.
+
+    A message arrives with its record of the lowest offset. Its lateness is
+    how far its time lies behind the highest one that arrived before, anywhere
+    on the bus; a watermark delay of the largest lateness loses no message.
+    """
+    hour = lambda c: F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)
+    envelopes = envelopes.withColumn("kafka_ts", F.col("kafka_ts").cast("timestamp"))
+    records = envelopes.groupBy("key", "value", hour(F.col("kafka_ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("offset", "kafka_ts")).alias("first"))
+    records = cut_lineage(decode_records(records).select("key", "value", "hour", "n", "first", F.col("_millis").alias("ts"), F.col("reason").isNull().alias("valid")))
+    arrivals = records.filter("valid").groupBy("key", "value").agg(F.min("first").alias("first"), F.first("ts").alias("ts")).select(
+        "key", "first.*", "ts")
+    arrivals = total_before(arrivals, [], [F.col("kafka_ts"), F.col("offset")], "ts", "highest", "max")
+    arrived = arrivals.groupBy(F.col("key").alias("_key"), hour(F.col("kafka_ts")).alias("_hour")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.median(F.unix_millis("kafka_ts") - F.col("ts")).alias("median_lag_ms"),
+        F.max(F.greatest(F.col("highest") - F.col("ts"), F.lit(0))).alias("max_lateness_ms"))
+    counts = records.groupBy("key", "hour").agg(F.sum("n").alias("n_records"), F.sum(F.when(F.col("valid"), 0).otherwise(F.col("n"))).alias("n_rejects"))
+    messages = F.coalesce("n_messages", F.lit(0))
+    return counts.join(arrived, F.col("key").eqNullSafe(F.col("_key")) & (F.col("hour") == F.col("_hour")), "left").select(
+        F.col("key").alias("channel"), "hour", "n_records", messages.alias("n_messages"),
+        (F.col("n_records") - F.col("n_rejects") - messages).alias("n_redelivered"), "n_rejects", "median_lag_ms", "max_lateness_ms")

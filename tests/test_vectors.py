@@ -125,6 +125,7 @@ def test_agglomerative_small_inputs(spark):
     assert clusters([0, 0, 5], 2) == [0, 0, 2]
     assert clusters([0, 5, 6, 8, 9], 2, "single") == [0, 1, 1, 1, 1]
     assert hierarchy.agglomerative_rows(_vecs(spark, [1]).limit(0), "average", 3).count() == 0
+    assert hierarchy.single_linkage_table(_vecs(spark, [1])).count() == 0
 
 
 def test_linkage_last_merge_example(spark):
@@ -132,3 +133,23 @@ def test_linkage_last_merge_example(spark):
     last = {m: hierarchy.linkage_table(pts, m).orderBy("step").collect()[-1] for m in ("single", "average", "complete")}
     assert {m: r.dist for m, r in last.items()} == {"single": 9.0, "average": 10.0, "complete": 11.0}
     assert all((r.step, r.left, r.right, r.size) == (3, 0, 2, 4) for r in last.values())
+
+
+@pytest.mark.parametrize("finish", [hierarchy.FINISH_CLUSTERS, 6])
+def test_single_linkage_table_with_equal_distances(spark, finish):
+    points = np.random.RandomState(2).randint(0, 9, size=(40, 2)).astype(float)  # a grid: many equal distances and rows
+    d = np.sqrt(((points[:, None] - points[None]) ** 2).sum(-1))
+    linked = d.copy()
+    for k in range(len(d)):  # the longest step of the best chain between two points
+        linked = np.minimum(linked, np.maximum(linked[:, [k]], linked[[k]]))
+    want, size = [], {0: 1}
+    for right in range(1, len(d)):
+        dist = linked[right, :right].min()
+        want.append((dist, int(np.flatnonzero(linked[right] <= dist)[0]), right))
+        size[right] = 1
+    table = []
+    for step, (dist, left, right) in enumerate(sorted(want), 1):
+        size[left] += size[right]
+        table.append((step, left, right, dist, size[left]))
+    got = hierarchy.single_linkage_table(_vecs(spark, points), finish).orderBy("step").collect()
+    assert [tuple(r) for r in got] == table
