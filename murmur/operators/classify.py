@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from murmur.functions.dictionaries import RuleSet
 from murmur.operators import features as ft
 from murmur.operators.stages import ClipAtZero, PositiveProbability, TextNormalizer, WhitespaceTokens, WordNGrams
+from murmur.operators.word_vectors import fit_word_vectors
 
 FAMILIES = ("LogisticRegression", "LinearSVC", "MultinomialNB", "GaussianNB", "DecisionTreeClassifier")
 FEATURE_KINDS = ("TFIDF", "W2V")
@@ -146,7 +147,7 @@ def fit_model(train: DataFrame, feature_kind: str, family: str, params: dict | N
     else:
         fp = {**W2V_DEFAULTS, **feat_params}
         toks = WhitespaceTokens(inputCol=norm_col, outputCol="tokens")
-        w2v_model = ft.fit_word_vectors(toks.transform(base), "tokens", fp["vector_size"], fp["window"], fp["min_count"],
+        w2v_model = fit_word_vectors(toks.transform(base), "tokens", fp["vector_size"], fp["window"], fp["min_count"],
                                         fp["epochs"], seed)
         known = ft.known_token_stages(w2v_model, "tokens", "known_tokens")
         w2v_model.setInputCol("known_tokens")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer, StopWordsRemover,
-                                StringIndexer, Word2Vec, Word2VecModel)
+                                StringIndexer, Word2VecModel)
 from pyspark import StorageLevel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
@@ -125,19 +125,14 @@ def hashed_tfidf(train_tokens: DataFrame, docs: DataFrame, key: str, tokens_col:
     return out.filter(F.col("weight") != 0)
 
 
-def fit_word_vectors(docs: DataFrame, tokens_col: str, vector_size: int = 100, window: int = 5, min_count: int = 1,
-                     epochs: int = 100, seed: int = 42) -> Word2VecModel:
-    """Word vectors learned on all task slots at once; ``embedding`` holds a text's mean vector."""
-    slots = docs.sparkSession.sparkContext.defaultParallelism
-    return Word2Vec(vectorSize=int(vector_size), windowSize=int(window), minCount=int(min_count), maxIter=int(epochs),
-                    numPartitions=slots, seed=seed, inputCol=tokens_col, outputCol="embedding").fit(docs)
-
-
 def known_token_stages(model: Word2VecModel, tokens_col: str, out_col: str) -> list:
-    """Stages that keep only the words the model knows, so that others don't dilute a mean vector."""
+    """Stages that keep only the words the model knows, so that others don't dilute a mean vector.
+
+    Words are sorted, so that texts of the same words have the very same mean.
+    """
     words = [r[0] for r in model.getVectors().select("word").collect()]
     others = StopWordsRemover(inputCol=tokens_col, outputCol="_other_words", stopWords=words, caseSensitive=True)
-    known = SQLTransformer(statement=f"SELECT *, filter({tokens_col}, t -> NOT array_contains(_other_words, t)) AS {out_col} FROM __THIS__")
+    known = SQLTransformer(statement=f"SELECT *, array_sort(filter({tokens_col}, t -> NOT array_contains(_other_words, t))) AS {out_col} FROM __THIS__")
     return [others, known]
 
 

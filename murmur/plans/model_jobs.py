@@ -15,6 +15,7 @@ from murmur.operators import features as ft
 from murmur.operators.sampling import balanced_sample as _balanced
 from murmur.operators.sampling import train_test_split as _split
 from murmur.operators.stages import TextNormalizer, WhitespaceTokens
+from murmur.operators.word_vectors import fit_word_vectors
 from murmur.plans.common import labelled_corpus, normalizer, rules, stems, table
 from murmur.runtime import work_dir
 from murmur.sources.corpus import validate_corpus
@@ -262,7 +263,7 @@ def document_embeddings(spark, tables_dir, vector_size=100, window=5, min_count=
     norm = TextNormalizer.of(rs, st, inputCol="text", outputCol="text_norm")
     toks = WhitespaceTokens(inputCol="text_norm", outputCol="tokens")
     corpus = table(spark, tables_dir, "sentiment_corpus").filter(F.col("text").isNotNull()).select("text")
-    w2v = ft.fit_word_vectors(toks.transform(norm.transform(corpus)), "tokens", vector_size, window, min_count, epochs, seed)
+    w2v = fit_word_vectors(toks.transform(norm.transform(corpus)), "tokens", vector_size, window, min_count, epochs, seed)
     msgs = table(spark, tables_dir, "message_index").select("doc_id", F.col("mex").alias("text"))
     known = ft.known_token_stages(w2v, "tokens", "known_tokens")
     emb = PipelineModel([norm, toks, *known, w2v.setInputCol("known_tokens")]).transform(msgs)

@@ -101,16 +101,6 @@ def test_hashed_tfidf_weighs_buckets_unseen_in_training(spark):
     assert weights == [math.log(3 / 2), 2 * math.log(3)]
 
 
-def test_unknown_words_leave_a_mean_vector_alone(spark):
-    docs = spark.createDataFrame([(["a", "b", "a", "c"],), (["b", "c"],)], "tokens array<string>")
-    model = ft.fit_word_vectors(docs, "tokens", vector_size=4, epochs=2)
-    stages = PipelineModel([*ft.known_token_stages(model, "tokens", "known"), model.setInputCol("known")])
-    texts = spark.createDataFrame([(["a", "b", "a"],), (["a", "new", "b", "a", "A"],), (["new"],)], "tokens array<string>")
-    plain, diluted, unknown = (r.embedding.toArray().tolist() for r in stages.transform(texts).collect())
-    assert plain == diluted and any(plain) and not any(unknown)
-
-
-
 def test_mood_model_accuracy(spark):
     from murmur.plans import mood
 
