@@ -113,11 +113,12 @@ class Scorer:
         return softmax(out @ self.network.out)
 
 
-def identify_language(docs: DataFrame, *, sample: int = 4000, sample_chars: int = 2000, folds: int = 5) -> DataFrame:
+def identify_language(docs: DataFrame, *, sample: int = 4000, least: int = 100, sample_chars: int = 2000, folds: int = 5) -> DataFrame:
     """Predict the language of every text.
 
     Learns from about ``sample`` labelled texts (``sample_chars`` characters
-    from the middle of each) among the documents whose CRC-32 of ``doc_id``, as
+    from the middle of each), and from more of a language that would have fewer
+    than ``least`` of them (all, if it has no more), among the documents whose CRC-32 of ``doc_id``, as
     text, does not divide by ``folds``; the others are held out. Returns the
     columns of ``docs`` with ``held_out``, ``lang_pred`` (a label seen in
     training) and ``score`` (0 to 1), the mean share of that language over all
@@ -131,11 +132,17 @@ def identify_language(docs: DataFrame, *, sample: int = 4000, sample_chars: int
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ("held_out", "lang_pred", "score")])
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     labelled = docs.filter((remainder != 0) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = sample / max(labelled.count(), 1)
+    # As many rows as there are languages, which the network holds too.
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    total = max(sum(sizes.values()), 1)
+    share = F.lit(sample / total)
+    for name, size in sizes.items():
+        if size * sample < least * total:
+            share = F.when(F.col("lang") == name, min(1.0, least / size)).otherwise(share)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
     middle = F.greatest(F.lit(1), (F.length("text") / 2 - sample_chars / 2).cast("int"))
     rows = labelled.filter((draw < share) & F.col("text").rlike(r"\p{L}")).select(
-        "doc_id", "lang", F.substr("text", middle, F.lit(sample_chars)).alias("text")).limit(2 * sample).collect()
+        "doc_id", "lang", F.substr("text", middle, F.lit(sample_chars)).alias("text")).limit(2 * (sample + least * len(sizes))).collect()
     rows.sort(key=lambda r: (r.doc_id, r.text, r.lang))
     network = train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 

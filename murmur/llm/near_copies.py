@@ -3,10 +3,10 @@
 A fingerprint of 64 bits is cut into ``distance + 2`` segments laid out as a
 ring. Two fingerprints that differ in at most ``distance`` bits agree on two
 whole segments at least, so only those that share a pair of segments meet.
-From some segment on, such a pair also keeps every chain of consecutive
+From one of these on, such a pair also keeps every chain of consecutive
 segments within its share of the allowed differences (the pigeonring
-principle); pairs without such a chain are dropped before the full Hamming
-distance is taken.
+principle); pairs whose chains of up to half the ring exceed it are dropped
+before the full Hamming distance is taken.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from murmur.runtime import cut_lineage
 
 SEED = 42
 GROUP = 4096  # fingerprints compared in one group
+PAIR = 0xFFF  # the bits of a group's key that tell its pair of segments
 
 
 def simhash(text: str | None, shingle: int) -> bytes:
@@ -49,30 +50,40 @@ def segments(distance: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
-def alike(differences: np.ndarray, distance: int) -> np.ndarray:
-    """True where a XOR of two fingerprints passes the ring filter and the Hamming check."""
-    parts = segments(distance)
-    counts = [np.bitwise_count((differences >> np.uint64(a)) & np.uint64((1 << w) - 1)).astype(np.int64) for a, w in parts]
+def chains(distance: int) -> list[tuple[np.ndarray, int]]:
+    """Masks of the chains of 2, 3, ... segments, up to half the ring, by the segment they start at; and the bits that may differ in each."""
+    parts = [((1 << w) - 1) << a for a, w in segments(distance)]
+    ring = len(parts)
+    return [(np.array([sum(parts[(start + i) % ring] for i in range(length)) for start in range(ring)], np.uint64), length * distance // ring)
+            for length in range(2, ring // 2 + 1)]
+
+
+def alike(differences: np.ndarray, pair: np.ndarray, distance: int) -> np.ndarray:
+    """True where a XOR of two fingerprints that agree on a pair of segments passes the ring filter and the Hamming check.
+
+    ``pair`` codes the two segments. Chains start at these only: one that keeps
+    its budget from its first segment on has no difference there, and the same
+    two fingerprints also meet at every other pair they agree on.
+    """
     passed = np.zeros(len(differences), bool)
-    for start in range(len(parts)):
-        chain, within = np.zeros(len(differences), np.int64), np.ones(len(differences), bool)
-        for length in range(1, len(parts) + 1):
-            chain = chain + counts[(start + length - 1) % len(parts)]
-            within &= chain * len(parts) <= length * distance
-        passed |= within
+    for start in np.divmod(pair, distance + 2):
+        at = np.flatnonzero(~passed)
+        for masks, budget in chains(distance):
+            at = at[np.bitwise_count(differences[at] & masks[start if start.ndim == 0 else start[at]]) <= budget]
+        passed[at] = True
     at = np.flatnonzero(passed)
     passed[at] = np.bitwise_count(differences[at]) <= distance
     return passed
 
 
-def links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
+def links(prints: np.ndarray, pair: int, distance: int) -> list[tuple[int, int]]:
     """Links that join the fingerprints of a group as all its links would: each new one is found once."""
-    out, rest = [], prints
+    out, rest, pair = [], prints, np.asarray(pair)
     while len(rest) > 1:
         front, rest = [rest[0]], rest[1:]
         while front and len(rest):
             one = front.pop()
-            near = alike(rest ^ one, distance)
+            near = alike(rest ^ one, pair, distance)
             found = rest[near]
             out += [(int(one), int(x)) for x in found]
             front.extend(found)
@@ -84,7 +95,7 @@ def small_groups(keys: np.ndarray, prints: np.ndarray, distance: int) -> Iterato
     """All links within runs of equal keys, by comparing each row with the one d places on."""
     at, step = np.arange(len(keys)), 1
     while len(at := at[at + step < len(keys)]) and len(at := at[keys[at] == keys[at + step]]):
-        near = at[alike(prints[at] ^ prints[at + step], distance)]
+        near = at[alike(prints[at] ^ prints[at + step], keys[at] & PAIR, distance)]
         yield prints[near], prints[near + step]
         step += 1
 
@@ -129,7 +140,8 @@ def near_copy_classes(docs: DataFrame, *, shingle: int = 4, distance: int = 4) -
     groups = (
         keyed.join(crowds, ["pair", "x", "y"])
         .select("print", "pair", "x", "y", mine.alias("mine"), F.explode(met).alias("other"))
-        .select("print", F.xxhash64("pair", "x", "y", F.least("mine", "other"), F.greatest("mine", "other")).alias("key"))
+        .select("print", F.shiftleft(F.xxhash64("x", "y", F.least("mine", "other"), F.greatest("mine", "other")), 12).bitwiseOR(
+            F.col("pair").cast("long")).alias("key"))
     )
 
     def link(batches):
@@ -149,7 +161,7 @@ def near_copy_classes(docs: DataFrame, *, shingle: int = 4, distance: int = 4) -
         large = np.repeat(sizes > 64, sizes)
         pairs = list(small_groups(keys[~large], prints[~large], distance))
         for start, size in zip(starts[sizes > 64], sizes[sizes > 64]):
-            if near := links(prints[start:start + size], distance):
+            if near := links(prints[start:start + size], keys[start] & PAIR, distance):
                 pairs.append(tuple(np.array(near, np.uint64).T))
         for a, b in pairs:
             if len(a):

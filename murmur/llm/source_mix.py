@@ -4,7 +4,8 @@ Each source gets a share of the corpus in words. A source that needs its
 documents f times over takes every document floor(f) times; the rest is a
 sample without replacement. For it documents are ranked by random odds divided
 by inclusion odds, and the front of that order is taken up to the words still
-wanted. The cut is found in two steps, over ranges of the order and then inside
+wanted. A document's inclusion odds fall with its length, so that a few outsized
+documents seldom fill the share of their source. The cut is found in two steps, over ranges of the order and then inside
 one range, so that no task sorts a whole source. One more document, the one
 whose size fits best, closes the gap that is left.
 """
@@ -28,6 +29,16 @@ def word_count(text: Column) -> Column:
     return F.when(F.coalesce(text, F.lit("")) == "", 0).otherwise(F.size(F.split(text, SPACE + "+")) - edge(1) - edge(-1)).cast("long")
 
 
+def pareto_rank(chance: Column, part: Column, size: Column, mean: Column) -> Column:
+    """Random odds over inclusion odds.
+
+    The odds of ``part``, the share of the source that is wanted, are raised or
+    lowered by the root of mean over own size, four times at most.
+    """
+    favour = F.least(F.lit(4.0), F.greatest(F.lit(0.25), F.sqrt(mean / F.greatest(size, F.lit(1)))))
+    return (chance / (1 - chance)) / (part / (1 - part) * favour)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
     """Words wanted of each source (rows ``source``, ``source_size``), as column ``target``.
 
@@ -66,13 +77,14 @@ def mix_sources(docs: DataFrame, *, weights: tuple[int, ...] = (5, 2, 1), most:
     docs = docs.drop(*[c for c in docs.columns if c.lower() in OUTPUT])
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / float(1 << 52)
     rows = cut_lineage(docs.select("source", word_count(F.col("text")).alias("size"), chance.alias("chance")))
-    sources = cut_lineage(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most))
+    sizes = cut_lineage(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean")))
+    targets = source_targets(sizes, weights, most).alias("t")
+    sources = cut_lineage(targets.join(sizes.alias("z"), F.col("t.source").eqNullSafe(F.col("z.source"))).select("t.*", "mean"))
     factor = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
     sources = sources.withColumn("whole", F.floor(factor)).withColumn("part", factor - F.floor(factor)).withColumn(
         "wanted", F.col("part") * F.col("source_size"))
 
-    # Odds of a document's random number over its odds of being drawn: about 1 at the cut.
-    odds = (F.col("chance") / (1 - F.col("chance"))) / (F.col("part") / (1 - F.col("part")))
+    odds = pareto_rank(F.col("chance"), F.col("part"), F.col("size"), F.col("mean"))
     same = rows["source"].eqNullSafe(sources["source"])
     ranked = rows.join(sources, same).filter("part > 0").select(sources["source"], "size", "wanted", odds.alias("rank"))
     ranked = ranked.withColumn("range", F.floor(F.col("rank") / (1 + F.col("rank")) * RANGES))
@@ -94,9 +106,9 @@ def mix_sources(docs: DataFrame, *, weights: tuple[int, ...] = (5, 2, 1), most:
     last = last.groupBy("source").agg(F.min_by("rank", F.struct(F.abs(F.col("n") - F.col("gap")), "rank")).alias("closing"))
     cuts = cuts.alias("k").join(last.alias("l"), F.col("k.source").eqNullSafe(F.col("l.source")), "left").select("k.source", "cut", "closing")
     plan = cut_lineage(sources.alias("s").join(cuts.alias("k"), F.col("s.source").eqNullSafe(F.col("k.source")), "left").select(
-        F.col("s.source").alias("_source"), "source_size", "target", "whole", "part", "cut", "closing"))
+        F.col("s.source").alias("_source"), "source_size", "target", "mean", "whole", "part", "cut", "closing"))
 
-    rank = (F.col("_chance") / (1 - F.col("_chance"))) / (F.col("part") / (1 - F.col("part")))
+    rank = pareto_rank(F.col("_chance"), F.col("part"), F.col("size"), F.col("mean"))
     drawn = F.when(F.col("part") > 0, (rank <= F.col("cut")) | F.coalesce(rank == F.col("closing"), F.lit(False)))
     return (
         docs.withColumns({"_chance": chance, "size": word_count(F.col("text"))})

@@ -97,11 +97,33 @@ def test_near_copies_share_a_class(docs, rows):
     assert got == Counter((i, f"{p:016x}", least(p)) for i, p in marked)
 
 
+SEGMENTS = [((1 << width) - 1) << first for first, width in near_copies.segments(2)]
+PAIRS_OF_SEGMENTS = {i * 4 + j: (a, b) for i, a in enumerate(SEGMENTS) for j, b in enumerate(SEGMENTS) if i < j}
+
+
+def test_ring_filter_loses_no_link():
+    rng = np.random.default_rng(5)
+    flips = [rng.choice(64, rng.integers(0, 9), replace=False) for _ in range(4000)]
+    differences = np.array([sum(1 << int(b) for b in bits) for bits in flips], np.uint64)
+    found = np.zeros(len(differences), bool)
+    for i in range(6):
+        for j in range(i + 1, 6):
+            masks = [np.uint64(((1 << w) - 1) << a) for a, w in (near_copies.segments(4)[i], near_copies.segments(4)[j])]
+            met = np.flatnonzero((differences & (masks[0] | masks[1])) == 0)
+            found[met] |= near_copies.alike(differences[met], np.full(len(met), i * 6 + j), 4)
+    assert np.array_equal(found, [len(bits) <= 4 for bits in flips])
+
+
 def test_large_groups_are_linked_like_small_ones():
     rng = np.random.default_rng(3)
     near = np.uint64(12345) ^ (np.uint64(1) << rng.integers(0, 64, 90).astype(np.uint64))
     prints = np.unique(np.concatenate([near, rng.integers(0, 1 << 62, 90).astype(np.uint64)]))
-    links = near_copies.links(prints, 2)
+    links = []
+    for pair, (one, other) in PAIRS_OF_SEGMENTS.items():
+        groups = defaultdict(list)
+        for x in prints:
+            groups[int(x) & one, int(x) & other].append(x)
+        links += [link for group in groups.values() for link in near_copies.links(np.array(group), pair, 2)]
     reach = {int(p): int(p) for p in prints}
     find = lambda x: x if reach[x] == x else find(reach[x])
     for a, b in links:
@@ -227,6 +249,15 @@ def test_sources_reach_their_targets(docs, rows):
         assert parts[0].target <= 3 * parts[0].source_size + 1e-6 and all(r.taken <= 3 * r["size"] for r in parts)
 
 
+def test_long_documents_are_drawn_less_often(spark):
+    made = [(i, "word " * (400 if i % 4 == 0 else 20), "ab"[i % 2 if i < 600 else 0]) for i in range(1200)]
+    result = source_mix.mix_sources(spark.createDataFrame(made, "doc_id long, text string, source string"), weights=(1, 2)).collect()
+    partly = [r for r in result if r.source == "a"]
+    share = lambda long: np.mean([r.copies for r in partly if (r["size"] == 400) == long])
+    assert 0 < share(True) < share(False) <= 1
+    assert abs(sum(r.taken for r in partly) - partly[0].target) <= 400
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
@@ -289,6 +320,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in result if r.doc_id in (900, 901)} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(4)
+    make = lambda sounds: " ".join("".join(rng.choices(sounds, k=3)) for _ in range(30))
+    made = [(i, make(["ka", "to", "mi"]), "aa") for i in range(2000)] + [(i, make(["sch", "er", "un"]), "bb") for i in range(2000, 2040)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    rare = [r.lang_pred for r in language.identify_language(docs, sample=40, least=20).filter("held_out and lang = 'bb'").collect()]
+    assert rare and set(rare) == {"bb"}
+
+
 def test_urls_follow_rules_then_templates(spark):
     rules = [url_filter.parse_rule(x) for x in ("block a.org/x/", "allow a.org/x/ok", "block b.org/en/1")]
     urls = [f"http://www.B.org/en/{i}" for i in range(100, 200)] + ["http://b.org", "https://a.org/x/ok?q", "https://c.a.org/x/n#t", "a.org/x/", None]
