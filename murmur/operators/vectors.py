@@ -6,7 +6,8 @@ of B blocks and replicated to the B block pairs it belongs to; each block pair
 is one group whose distances are computed in numpy inside the task, and only
 the filtered result (top-k lists, pairs within a radius, per-label sums)
 leaves it. No task holds more than two blocks, and no pair list is ever
-materialised in full.
+materialised in full. The radius join first deals vectors to cells around
+pivots, so that only near regions are compared.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from murmur.runtime import cut_lineage
 BLOCK_ROWS = 1024
 CHUNK = 64
 SALTS = 32
+MAX_PIVOTS = 1024
 
 
 def n_blocks(n: int, block_rows: int = BLOCK_ROWS) -> int:
@@ -118,6 +120,29 @@ def knn_join(vectors: DataFrame, k: int = 100, include_self: bool = True) -> Dat
     return ranked.select(F.col("a").alias("vec_id"), F.col("rank").cast("int"), F.col("b").alias("nbr_id"), "dist")
 
 
+def _close_pairs(pdf: pd.DataFrame, diagonal: bool, metric: str, limit: float) -> pd.DataFrame:
+    """Pairs within the limit between the two sides of a group, or within its one side on the diagonal."""
+    left = pdf[pdf["side"] == 0]
+    right = left if diagonal else pdf[pdf["side"] == 1]
+    if len(left) == 0 or len(right) == 0:
+        return pd.DataFrame({"a_id": [], "b_id": [], "dist": []})
+    A, B = _matrix(left), _matrix(right)
+    aid, bid = left["id"].to_numpy(), right["id"].to_numpy()
+    res_a, res_b, res_d = [], [], []
+    for s, d in (_distances(A, B) if metric == "euclidean" else _cosine(A, B, np.linalg.norm(A, axis=1), np.linalg.norm(B, axis=1))):
+        ia, ib = np.nonzero(d <= limit)
+        ga, gb = aid[s + ia], bid[ib]
+        dd = d[ia, ib]
+        if diagonal:
+            # Both orders of a pair are seen inside one block.
+            keep = ga < gb
+            ga, gb, dd = ga[keep], gb[keep], dd[keep]
+        res_a.append(np.minimum(ga, gb))
+        res_b.append(np.maximum(ga, gb))
+        res_d.append(dd)
+    return pd.DataFrame({"a_id": np.concatenate(res_a), "b_id": np.concatenate(res_b), "dist": np.concatenate(res_d)})
+
+
 def pair_filter(vectors: DataFrame, metric: str, limit: float) -> DataFrame:
     """Unordered pairs (a_id < b_id) with distance <= limit.
 
@@ -130,31 +155,7 @@ def pair_filter(vectors: DataFrame, metric: str, limit: float) -> DataFrame:
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
         i, j = divmod(int(pdf["pair"].iloc[0]), nb)
-        diagonal = i == j
-        left = pdf[pdf["side"] == 0]
-        right = left if diagonal else pdf[pdf["side"] == 1]
-        if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"a_id": [], "b_id": [], "dist": []})
-        A, B = _matrix(left), _matrix(right)
-        aid, bid = left["id"].to_numpy(), right["id"].to_numpy()
-        res_a, res_b, res_d = [], [], []
-        if metric == "cosine" and len(A):
-            na = np.linalg.norm(A, axis=1)
-            nbn = np.linalg.norm(B, axis=1)
-        for s, d in (_distances(A, B) if metric == "euclidean" else _cosine(A, B, na, nbn)):
-            ia, ib = np.nonzero(d <= limit)
-            ga, gb = aid[s + ia], bid[ib]
-            dd = d[ia, ib]
-            if diagonal:
-                # Both orders of a pair are seen inside one block.
-                keep = ga < gb
-                ga, gb, dd = ga[keep], gb[keep], dd[keep]
-            res_a.append(np.minimum(ga, gb))
-            res_b.append(np.maximum(ga, gb))
-            res_d.append(dd)
-        if not res_a:
-            return pd.DataFrame({"a_id": [], "b_id": [], "dist": []})
-        return pd.DataFrame({"a_id": np.concatenate(res_a), "b_id": np.concatenate(res_b), "dist": np.concatenate(res_d)})
+        return _close_pairs(pdf, i == j, metric, limit)
 
     # Each unordered pair of rows meets in exactly one block pair.
     return pairs.groupBy("pair").applyInPandas(kernel, "a_id long, b_id long, dist double")
@@ -169,8 +170,65 @@ def _cosine(A, B, na, nb):
         yield s, 1.0 - cos
 
 
+def pivot_cells(vectors: DataFrame, eps: float) -> DataFrame:
+    """Deal vectors to cells so that any two within ``eps`` meet in exactly one.
+
+    Every row (id, v) is at home in the cell of its nearest pivot and visits
+    those cells of lower number that can hold a row within ``eps``: the triangle
+    inequality rules out a cell whose pivot is farther than its radius plus
+    ``eps``, or farther than the own pivot by over twice ``eps``. Returns
+    ``id``, ``v``, ``cell`` and ``home``. Pivots are an arbitrary but fixed
+    choice of rows, one for each block of rows up to ``MAX_PIVOTS``.
+    """
+    n_pivots = min(MAX_PIVOTS, n_blocks(vectors.count()))
+    pivots = _matrix(vectors.orderBy(F.xxhash64("id"), "id").select("v").limit(n_pivots).toPandas())
+
+    def settle(batches):
+        for pdf in batches:
+            if len(pdf):
+                near = [(d.argmin(axis=1), d.min(axis=1)) for _, d in _distances(_matrix(pdf), pivots)]
+                cell, r = (np.concatenate(x) for x in zip(*near))
+                yield pdf.assign(cell=cell, r=r)
+
+    homes = cut_lineage(vectors.select("id", "v").mapInPandas(settle, "id long, v array<double>, cell int, r double"))
+    radius = np.full(len(pivots), -np.inf)
+    for cell, r in homes.groupBy("cell").agg(F.max("r")).collect():
+        radius[cell] = r
+    slack = 1 + 1e-9  # for rounding
+
+    def visit(batches):
+        for pdf in batches:
+            for s, d in _distances(_matrix(pdf), pivots):
+                part = pdf.iloc[s:s + CHUNK]
+                own, r = part["cell"].to_numpy()[:, None], part["r"].to_numpy()[:, None]
+                row, cell = np.nonzero((np.arange(len(pivots)) < own) & (d <= (radius + eps) * slack) & (d <= (r + 2 * eps) * slack))
+                yield pd.DataFrame({"id": part["id"].to_numpy()[row], "v": part["v"].to_numpy()[row], "cell": cell})
+
+    visits = homes.mapInPandas(visit, "id long, v array<double>, cell int")
+    return homes.drop("r").withColumn("home", F.lit(True)).unionByName(visits.withColumn("home", F.lit(False)))
+
+
 def radius_join(vectors: DataFrame, eps: float = 0.83) -> DataFrame:
-    return pair_filter(vectors, "euclidean", eps)
+    """Unordered pairs (a_id < b_id) with Euclidean distance at most ``eps``.
+
+    Only rows that meet in a pivot cell are compared. Cells are cut into blocks
+    of bounded size, so a dense region is spread over many tasks.
+    """
+    cells = cut_lineage(pivot_cells(vectors, eps))
+    blocks = lambda home: F.ceil(F.count_if(home) / BLOCK_ROWS).cast("int")
+    sizes = cells.groupBy("cell").agg(blocks(F.col("home")).alias("homes"), blocks(~F.col("home")).alias("guests")).filter("homes > 0")
+    # Blocks of rows at home are numbered first, then those of visitors, who don't meet one another.
+    draw = lambda n: F.pmod(F.xxhash64("id"), F.greatest(n, F.lit(1))).cast("int")
+    mine = F.when(F.col("home"), draw(F.col("homes"))).otherwise(F.col("homes") + draw(F.col("guests")))
+    last = F.when(F.col("home"), F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1
+    met = cells.join(F.broadcast(sizes), "cell").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    groups = met.select("id", "v", "cell", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"),
+                        (F.col("mine") > F.col("other")).cast("int").alias("side"))
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _close_pairs(pdf, pdf["i"].iloc[0] == pdf["j"].iloc[0], "euclidean", eps)
+
+    return groups.groupBy("cell", "i", "j").applyInPandas(kernel, "a_id long, b_id long, dist double")
 
 
 def cosine_pairs(vectors: DataFrame, max_dist: float = 0.2) -> DataFrame:

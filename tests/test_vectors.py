@@ -39,6 +39,20 @@ def test_radius_and_cosine_pairs_brute_force(spark, monkeypatch):
     assert cos == want_c
 
 
+def test_radius_join_compares_near_regions_only(spark, monkeypatch):
+    monkeypatch.setattr(vx, "BLOCK_ROWS", 20)
+    rng = np.random.RandomState(8)
+    centres = rng.uniform(-100, 100, size=(12, 4))
+    pts = np.concatenate([centres[rng.randint(0, 12, 300)] + rng.normal(size=(300, 4)), np.tile(centres[0], (60, 1))])  # one dense spot
+    d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1))
+    for eps in (0.0, 1.5, 90.0):
+        got = [(r.a_id, r.b_id) for r in vx.radius_join(_vecs(spark, pts), eps).collect()]
+        assert len(got) == len(set(got)) and set(got) == {(i, j) for i, j in np.argwhere(d <= eps) if i < j}
+    cells = vx.pivot_cells(_vecs(spark, pts), 1.5)
+    assert cells.filter("home").count() == len(pts) and cells.count() < 3 * len(pts)
+    assert vx.radius_join(_vecs(spark, [1]).limit(0), 1.0).count() == 0
+
+
 def test_clustering_scores_example(spark):
     df = _vecs(spark, [0, 1, 10, 11], [0, 0, 1, 1])
     assert abs(cluster.silhouette(df).first().score - 0.899749) < 1e-6
