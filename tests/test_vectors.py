@@ -167,3 +167,21 @@ def test_single_linkage_table_with_equal_distances(spark, finish):
         table.append((step, left, right, dist, size[left]))
     got = hierarchy.single_linkage_table(_vecs(spark, points), finish).orderBy("step").collect()
     assert [tuple(r) for r in got] == table
+
+
+def test_searches_copy_rows_to_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vx, "BLOCK_ROWS", 5)
+    pts = np.random.RandomState(9).normal(size=(400, 3)) + 1000.0  # far from the origin, where products lose digits
+    pts[:40] = pts[0]
+    rows = _vecs(spark, pts, [i % 3 for i in range(400)])
+    assert vx.facing_blocks(rows).count() == 400 * (vx.SPREAD + 1)
+    assert vx.block_pairs(rows, vx.n_blocks(400)).count() == 400 * vx.SPREAD
+    d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1))
+    got = {(r.vec_id, r["rank"]): (r.nbr_id, r.dist) for r in vx.knn_join(rows, 3, include_self=False).collect()}
+    assert len(got) == 1200
+    for i in range(400):
+        order = sorted((d[i, j], j) for j in range(400) if j != i)[:3]
+        assert [got[i, x + 1][0] for x in range(3)] == [j for _, j in order]
+    mean = [[d[i, [j for j in range(400) if j % 3 == c and j != i]].mean() for c in range(3)] for i in range(400)]
+    want = np.mean([(min(m[:i % 3] + m[i % 3 + 1:]) - m[i % 3]) / max(min(m[:i % 3] + m[i % 3 + 1:]), m[i % 3]) for i, m in enumerate(mean)])
+    assert abs(cluster.silhouette(rows).first().score - want) < 1e-9
