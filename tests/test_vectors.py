@@ -169,6 +169,16 @@ def test_single_linkage_table_with_equal_distances(spark, finish):
     assert [tuple(r) for r in got] == table
 
 
+def test_single_linkage_merges_parts_of_the_tree_apart(spark, monkeypatch):
+    monkeypatch.setattr(hierarchy, "EDGES_AT_ONCE", 4)  # 29 edges: halved three times
+    rounds = []
+    monkeypatch.setattr(hierarchy, "_merge_round", lambda *args: rounds.append(args))  # a chain would take one round per merge
+    points = np.cumsum(np.arange(1.0, 31.0))[::-1]
+    table = hierarchy.linkage_table(_vecs(spark, points), "single", 6).orderBy("step").collect()
+    assert [(r.step, r.left, r.right, r.dist, r.size) for r in table] == [(i, 29 - i, 30 - i, i + 1.0, i + 1) for i in range(1, 30)]
+    assert not rounds
+
+
 def test_searches_copy_rows_to_few_blocks(spark, monkeypatch):
     monkeypatch.setattr(vx, "BLOCK_ROWS", 5)
     pts = np.random.RandomState(9).normal(size=(400, 3)) + 1000.0  # far from the origin, where products lose digits
