@@ -195,3 +195,12 @@ def test_searches_copy_rows_to_few_blocks(spark, monkeypatch):
     mean = [[d[i, [j for j in range(400) if j % 3 == c and j != i]].mean() for c in range(3)] for i in range(400)]
     want = np.mean([(min(m[:i % 3] + m[i % 3 + 1:]) - m[i % 3]) / max(min(m[:i % 3] + m[i % 3 + 1:]), m[i % 3]) for i, m in enumerate(mean)])
     assert abs(cluster.silhouette(rows).first().score - want) < 1e-9
+
+
+def test_rows_of_one_id_share_its_neighbours(spark):
+    rows = _vecs(spark, [0, 1, 3, 7])
+    rows = rows.unionByName(rows.filter("id = 0"))
+    got = {(r.vec_id, r["rank"]): (r.nbr_id, r.dist) for r in vx.knn_join(rows, 3).collect()}
+    assert vx.knn_join(rows, 3).count() == len(got) == 12
+    assert [got[0, x] for x in (1, 2, 3)] == [(0, 0.0)] * 3
+    assert [got[1, x] for x in (1, 2, 3)] == [(1, 0.0), (0, 1.0), (0, 1.0)]
