@@ -105,3 +105,12 @@ def test_mood_model_accuracy(spark):
     from murmur.plans import mood
 
     assert mood.mood_model_accuracy(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")) >= 0.70
+
+
+def test_confusion_matrix_scores_rows_once(spark):
+    scored = spark.createDataFrame([(1, 0.7), (0, 0.7), (None, 0.2), (1, None)], "label int, p double").withColumn(
+        "prediction", (F.exp("p") > 1.6).cast("int"))
+    matrix = evaluate.confusion_matrix(scored)
+    assert [tuple(r) for r in matrix.collect()] == [(0, 0, "TN", 0), (0, 1, "FP", 1), (1, 0, "FN", 0), (1, 1, "TP", 1)]
+    plan = matrix._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" not in plan and plan.count("EXP(") == 1

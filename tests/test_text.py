@@ -113,3 +113,11 @@ def test_envelope_round_trip(spark):
     back = chat.decode_envelopes(env).first()
     assert back.message == 'say "hi"\t\\ café \U0001F600'
     assert back.engagement == 0.25 and back.channel == "arena" and back.source == "chat"
+
+
+def test_filtered_ngrams_do_not_read_the_text_again_for_each_place(spark):
+    df = spark.createDataFrame([("one two three",), (None,)], "t string")
+    grams = tx.add_ngrams(df, tx.tokenize_words("t"), 1, 2, "g").filter("g is not null")
+    assert [r.g for r in grams.collect()] == [["one", "two", "three", "one two", "two three"]]
+    plan = grams._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") <= 2
