@@ -114,3 +114,14 @@ def test_confusion_matrix_scores_rows_once(spark):
     assert [tuple(r) for r in matrix.collect()] == [(0, 0, "TN", 0), (0, 1, "FP", 1), (1, 0, "FN", 0), (1, 1, "TP", 1)]
     plan = matrix._jdf.queryExecution().optimizedPlan().toString()
     assert "Filter" not in plan and plan.count("EXP(") == 1
+
+
+def test_words_a_model_does_not_know_are_found_once_a_text(spark):
+    from murmur.operators.word_vectors import fit_word_vectors
+
+    docs = spark.createDataFrame([(["b", "a", "b"],), (["a", "c"],)], "tokens array<string>")
+    model = fit_word_vectors(docs, "tokens", 2, 2, 2, 3)
+    known = PipelineModel(ft.known_token_stages(model, "tokens", "known")).transform(docs).select("known")
+    assert [r.known for r in known.collect()] == [["a", "b", "b"], ["a"]]
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_contains(lambda others" in plan
