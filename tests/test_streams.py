@@ -110,3 +110,9 @@ def test_live_job_goes_on_after_a_stop(spark, tables):
     assert {(r.channel, r.window_start): (r.n_messages, round(r.avg_engagement, 9)) for r in panels.collect()} == want
     assert spark.read.parquet(f"{root}/job/quarantine").count() == 20
     assert spark.read.parquet(f"{root}/job/snapshots").count() > 0
+
+
+def test_a_record_is_parsed_once_for_all_its_fields(spark):
+    rows = _envelopes(spark, 6)
+    plan = chat.decode_records(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.count("parseJson") <= 2
