@@ -20,8 +20,7 @@ def decoded_messages(records: DataFrame) -> DataFrame:
 
     The state holds a digest of each message, not its text.
     """
-    digest = F.sha2(F.concat(F.coalesce(F.concat(F.length("key"), F.lit(":"), "key"), F.lit("null")), F.col("value")), 256)
-    valid = chat.decode_records(records).filter("reason is null").withColumn("_digest", digest).dropDuplicates(["_digest"])
+    valid = chat.decode_records(records).filter("reason is null").withColumn("_digest", chat.record_digest()).dropDuplicates(["_digest"])
     return valid.select(F.col("offset").alias("seq"), F.col("key").alias("channel"), F.timestamp_millis("_millis").alias("ts"),
                         "username", "message", "engagement", "source")
 

@@ -112,6 +112,21 @@ def test_live_job_goes_on_after_a_stop(spark, tables):
     assert spark.read.parquet(f"{root}/job/snapshots").count() > 0
 
 
+def test_a_part_of_many_files_is_one_micro_batch(spark):
+    envelopes = _envelopes(spark)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = feed.replay(envelopes, f"{root}/feed", "offset", 4, heartbeat={"offset": -1, "value": "{}"}, file_rows=20)
+    assert files == 3
+    batches = {}
+
+    def note(batch, number):
+        rows = batch.select("offset", "_heartbeat", F.input_file_name()).collect()
+        batches[number] = (sorted({r.offset for r in rows}), len({r[2] for r in rows}))
+
+    feed.run_to_end(feed.read_feed(spark, f"{root}/feed", feed.feed_schema(envelopes), files).writeStream.foreachBatch(note), f"{root}/checkpoint")
+    assert batches == {**{i: (list(range(60 * i, 60 * i + 60)), 3) for i in range(4)}, 4: ([-1], 3), 5: ([-1], 3)}
+
+
 def test_a_record_is_parsed_once_for_all_its_fields(spark):
     rows = _envelopes(spark, 6)
     plan = chat.decode_records(rows)._jdf.queryExecution().optimizedPlan().toString()
