@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.operators.metrics import gauge_band, most_frequent_term
+from murmur.sources.chat import record_digest
 
 
 def _real(value):
@@ -63,9 +64,9 @@ def trending_keywords_stream(messages: DataFrame, gap_ms: int = 5000, lambda_per
     ``messages`` carries key, value (for redelivery de-duplication), channel,
     ts, terms and _heartbeat.
     """
-    m = messages.filter(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    m = m.dropDuplicatesWithinWatermark(["key", "value"]).filter(~F.col("_heartbeat"))
-    m = m.withColumn("keyword", most_frequent_term("terms")).filter(F.col("keyword").isNotNull())
+    m = messages.filter(F.col("ts").isNotNull()).select(
+        "channel", "ts", "_heartbeat", most_frequent_term("terms").alias("keyword"), record_digest().alias("_digest"))
+    m = m.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["_digest"]).filter(~F.col("_heartbeat") & F.col("keyword").isNotNull())
     w = F.window("ts", f"{gap_ms} milliseconds")
     agg = m.groupBy("channel", w, "keyword").agg(
         F.max(F.unix_millis("ts")).alias("_last"), F.count(F.lit(1)).alias("n_messages"))
