@@ -131,6 +131,19 @@ def test_agglomerative_matches_greedy(spark, method, finish):
         assert got == _greedy(X, method, k)
 
 
+@pytest.mark.parametrize("method", ["average", "complete"])
+def test_linkage_between_points_keeps_no_table_of_pairs(spark, monkeypatch, method):
+    monkeypatch.setattr(vx, "pair_filter", lambda *args: pytest.fail("distances of all pairs"))
+    monkeypatch.setattr(hierarchy, "PIECE_POINTS", 2)  # most clusters are seen in parts
+    monkeypatch.setattr(hierarchy, "ASKED_POINTS", 5)
+    X = np.random.RandomState(8).normal(size=(20, 2))
+    X[:8] *= 0.01  # a cluster larger than the points sent at a time
+    X[3] = X[9]
+    rows = _vecs(spark, X)
+    got = {r.vec_id: r.cluster for r in hierarchy.agglomerative_rows(rows, method, 4, finish=6).collect()}
+    assert got == _greedy(X, method, 4)
+
+
 def test_agglomerative_small_inputs(spark):
     def clusters(points, k, method="ward"):
         return [r.cluster for r in hierarchy.agglomerative_rows(_vecs(spark, points), method, k).orderBy("vec_id").collect()]
