@@ -144,6 +144,16 @@ def test_linkage_between_points_keeps_no_table_of_pairs(spark, monkeypatch, meth
     assert got == _greedy(X, method, 4)
 
 
+def test_ward_looks_again_only_for_changed_clusters(spark, monkeypatch):
+    searches = []
+    search = vx.nearest_rows
+    monkeypatch.setattr(vx, "nearest_rows", lambda *args, **kw: searches.append(1) or search(*args, **kw))
+    points = np.array([0, 1, 10, 11.5, 30, 32, 70, 73, 150, 154], float)[:, None]
+    got = {r.vec_id: r.cluster for r in hierarchy.agglomerative_rows(_vecs(spark, points), "ward", 2, finish=2).collect()}
+    assert got == _greedy(points, "ward", 2)
+    assert len(searches) == 1  # all rows are compared once, not in each round
+
+
 def test_agglomerative_small_inputs(spark):
     def clusters(points, k, method="ward"):
         return [r.cluster for r in hierarchy.agglomerative_rows(_vecs(spark, points), method, k).orderBy("vec_id").collect()]
