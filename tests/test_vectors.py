@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from murmur.operators import cluster, hierarchy
 from murmur.operators import vectors as vx
+from murmur.plans import cluster_jobs
 
 
 def _vecs(spark, pts, labels=None):
@@ -77,6 +78,19 @@ def test_dbscan_border_point_takes_smallest_cluster(spark):
     assert labels[8] == (0, False)
 
 
+def test_sweep_scores_equal_clusters_once(spark, monkeypatch):
+    points = [0, 1, 2, 50, 51, 52, 53, 90]
+    monkeypatch.setattr(cluster_jobs, "valid", lambda *args: _vecs(spark, points))
+    scored = []
+    score = cluster.silhouette
+    monkeypatch.setattr(cluster, "silhouette", lambda rows: scored.append(1) or score(rows))
+    rows = cluster_jobs.dbscan_sweep(spark, "", 3.0, [2, 3, 4, 5, 6]).orderBy("min_samples").collect()
+    assert [(r.n_clusters, r.n_noise, r.chosen) for r in rows] == [
+        (2, 1, True), (2, 1, False), (1, 4, False), (0, 8, False), (0, 8, False)]
+    assert rows[0].score == rows[1].score > rows[2].score and rows[3].score is rows[4].score is None
+    assert len(scored) == 3
+
+
 def test_approx_knn_recall(spark):
     rng = np.random.RandomState(11)
     pts = rng.normal(size=(300, 8))
