@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from murmur.llm.textcodes import blocks
 from murmur.runtime import cut_lineage
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000  # words in use; as many older ones are kept beside them
 PUNCTUATION = b".,;:!?%&*$#|"
 SHORTLIST = 500  # fillings looked at around one piece
 
@@ -53,10 +53,15 @@ class WordTokens(dict):
     Valid for tokenizers that drop white space, keep letters apart from
     punctuation, ignore case and mark the token that ends a run of letters by
     ``</w>``: many runs are then encoded as one text and told apart by it.
+
+    Once there are too many words, they become the older ones and replace the
+    older ones before them. A word that is met again comes back from there, so
+    only rare words are ever encoded twice.
     """
 
     def __init__(self, path: str) -> None:
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = load_tokenizer(path)
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -65,6 +70,13 @@ class WordTokens(dict):
     def encode(self, lines: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
 
+    def unknown(self, words: set[bytes]) -> list[bytes]:
+        """The words still to be learned; older ones are taken into use again."""
+        words = words - self.keys()
+        again = words & self.older.keys()
+        self.update(zip(again, map(self.older.__getitem__, again)))
+        return list(words - again)
+
     def learn_runs(self, runs: list[bytes]) -> None:
         """Learn runs of letters."""
         lines = [b" ".join(runs[i:i + 256]).decode() for i in range(0, len(runs), 256)]
@@ -86,9 +98,9 @@ class WordTokens(dict):
         """
         runs = [word.rstrip(PUNCTUATION).lower() for word in words]
         letters = {run for run in set(runs) if run.isalpha() or normalize("NFC", run.decode()).lower().isalpha()}
-        self.learn_runs(list(letters - self.keys()))
+        self.learn_runs(self.unknown(letters))
         whole = {word[len(run):] if run in letters else word for word, run in zip(words, runs)}
-        self.learn_whole(list(whole - self.keys()))
+        self.learn_whole(self.unknown(whole))
         for word, run in zip(words, runs):
             if run in letters:
                 self[word] = self[run] + self[word[len(run):]]
@@ -96,11 +108,22 @@ class WordTokens(dict):
     def texts(self, texts: list[str | None]) -> list[bytes]:
         split = [(x or "").encode().split() for x in texts]
         if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        self.learn(list(set().union(*split) - self.keys()))
+        self.learn(self.unknown(set().union(*split)))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
+def load_words(path: str) -> WordTokens:
+    """The words of a tokenizer, once per process like the tokenizer itself: later tasks go on with those learned before."""
+    import tokenizers
+
+    loaded = tokenizers.__dict__.setdefault("words_by_path", {})
+    if path not in loaded:
+        loaded[path] = WordTokens(path)
+    return loaded[path]
+
+
 def sequences_needed(counts: dict[int, int], capacity: int) -> int:
     """A number of sequences that no packing of the pieces can beat.
 
@@ -277,7 +300,7 @@ def pack_documents(docs: DataFrame, *, tokenizer_file: str | None = None, length
     last = np.array([end_token], "<u4").tobytes()
 
     def tokenise(batches):
-        words, seen = WordTokens(path), Counter()
+        words, seen = load_words(path), Counter()
         task = TaskContext.get().partitionId()
         for batch in blocks(batches, "text"):
             rows = []

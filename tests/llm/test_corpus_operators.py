@@ -162,6 +162,18 @@ def test_words_get_the_same_tokens_in_every_block():
         assert words.texts(texts) == expected
 
 
+def test_words_met_again_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 2)
+    words, learned = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    encode = words.encode
+    monkeypatch.setattr(words, "encode", lambda lines: learned.extend(x for line in lines for x in line.split()) or encode(lines))
+    first = words.texts(["often, here once"])
+    for other in ("seldom", "rarely", "never"):
+        words.texts([f"often, here {other}"])
+    assert sorted(learned) == sorted({*learned}) and {"often", "here", "never"} < {*learned}
+    assert words.texts(["often, here once"]) == first
+
+
 def test_bin_completion_finds_perfect_fillings():
     rng = random.Random(8)
     counts = Counter()
